@@ -1,0 +1,87 @@
+"""End-to-end jobs that write their tables and return the report they refresh.
+
+Each job ingests the raw tables of ``folder``, publishes its tables together to a
+``TableStore`` (a failed run leaves the previous tables untouched) and returns
+the headline report read back from what it wrote. Later steps always read the
+written tables, so the lineage of the report starts at storage.
+
+Without an explicit ``store_root`` the store lives under the session's shared
+folder (``spark.checkpoint.dir``), in a folder named after the input folder,
+so a rerun over the same input replaces the same tables.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from regional_metrics.operators import rollups
+from regional_metrics.plans import cases as cs
+from regional_metrics.plans import census as ce
+from regional_metrics.plans import vaccination as vac
+from regional_metrics.plans.store import TableStore
+from regional_metrics.session import shared_folder
+from regional_metrics.sources.tables import Inputs
+
+
+def default_store(spark: SparkSession, folder: str, purpose: str) -> TableStore:
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{shared_folder(spark)}/regional_metrics/{purpose}-{tag}")
+
+
+def refresh_vaccination_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest dose records and populations; write the region, population, fact,
+    quarantine, coverage grid and ranking tables; return the ranking.
+
+    The raw records are scanned twice (valid lines, rejected lines), each scan
+    reading only the columns it needs; the grid and ranking are computed from
+    the written fact table.
+    """
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "vaccination")
+    inputs = Inputs(spark, folder)
+    records = inputs.dose_records
+    run = store.begin()
+    dim = run.write("regions", vac.region_dimension(inputs.regions))
+    population = run.write("population", vac.population_table(inputs.population_sheet, dim))
+    facts = run.write("dose_facts", vac.dose_facts(records))
+    run.write("dose_quarantine", vac.quarantine(records))
+    daily = rollups.daily_totals(facts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        doses = vac.doses_found(daily)
+        run.write("coverage_grid", vac.coverage_series(daily, population, doses))
+        run.write("coverage_ranking", vac.coverage_ranking(daily, population, dim, doses))
+        run.commit()
+    finally:
+        daily.unpersist()
+    return store.read("coverage_ranking", run.run_id)
+
+
+def refresh_case_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Merge all case releases; write the case table, the trend series and the
+    rows whose date does not parse; return the latest-day summary."""
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "cases")
+    inputs = Inputs(spark, folder)
+    releases = inputs.case_releases
+    run = store.begin()
+    run.write("case_rejects", cs.rejected_rows(releases))
+    merged = run.write("case_table", cs.merge_releases(cs.release_cells(releases, inputs.regions)))
+    run.write("case_trend_series", cs.case_trend_series(merged))
+    run.write("case_summary", cs.case_summary(merged))
+    run.commit()
+    return store.read("case_summary", run.run_id)
+
+
+def refresh_census_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest both workbooks' rows; write the long census table and the
+    population table; return the pyramids of all areas."""
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "census")
+    inputs = Inputs(spark, folder)
+    run = store.begin()
+    dim = vac.region_dimension(inputs.regions)
+    long = run.write("census", ce.census_long(inputs.census_sheet))
+    run.write("population", vac.population_table(inputs.population_sheet, dim))
+    run.write("pyramids", ce.pyramid_all_areas(long))
+    run.commit()
+    return store.read("pyramids", run.run_id)

@@ -14,8 +14,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regional_metrics.jobs.pipelines import default_store
 from regional_metrics.operators import rollups
 from regional_metrics.plans import vaccination as vac
+from regional_metrics.plans.incremental import (
+    CoverageGrid,
+    DoseLoads,
+    as_timestamp,
+    batch_id,
+    lines_after,
+    newest_load,
+)
+from regional_metrics.plans.store import TableStore
 from regional_metrics.sources.tables import Inputs
 
 
@@ -99,9 +109,14 @@ def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     return vac.redelivered_records(VaccinationData(spark, folder).facts)
 
 
-def resume_dose_ingest(spark: SparkSession, folder: str, watermark=None) -> DataFrame:
-    """Valid lines loaded after ``watermark`` (default: all lines)."""
-    return vac.resume_after(VaccinationData(spark, folder).facts, watermark)
+def resume_dose_ingest(spark: SparkSession, folder: str, watermark=None,
+                       store_root: str | None = None) -> DataFrame:
+    """Load the valid lines loaded after ``watermark`` (default: all lines) as one
+    batch of the stored dose fact table, quarantine the batch's rejected lines,
+    then record the new watermark; returns the batch's fact rows."""
+    data = VaccinationData(spark, folder)
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "dose-loads")
+    return DoseLoads(spark, store).load(data.records, as_timestamp(watermark))
 
 
 def dose_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,13 +210,21 @@ def previous_load(data: VaccinationData):
     return prior
 
 
-def update_coverage_series(spark: SparkSession, folder: str, watermark=None) -> DataFrame:
-    """Coverage series rows changed by lines loaded after ``watermark``.
+def update_coverage_series(spark: SparkSession, folder: str, watermark=None,
+                           store_root: str | None = None) -> DataFrame:
+    """Apply the lines loaded after ``watermark`` to the stored coverage grid and
+    return the grid rows they change.
 
-    The default watermark is the load before the newest one.
+    The default watermark is the load before the newest one. When the store
+    holds no grid at that watermark, it is first built from the lines loaded
+    up to it.
     """
     data = VaccinationData(spark, folder)
-    if watermark is None:
-        watermark = previous_load(data)
-    new = vac.resume_after(data.facts, watermark)
-    return vac.affected_days(data.series, new)
+    watermark = as_timestamp(watermark) if watermark is not None else previous_load(data)
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "coverage-grid")
+    grid = CoverageGrid(spark, store)
+    high = newest_load(lines_after(data.records, watermark))
+    applied = high is not None and any(b == batch_id(watermark, high) for b, _, _ in grid.loads())
+    if not applied and grid.watermark() != watermark:
+        grid.rebuild(data.records, data.population, watermark)
+    return grid.apply(data.records, data.population, watermark)
