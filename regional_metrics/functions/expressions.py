@@ -44,10 +44,17 @@ def col_(c: Column | str) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` or ``yyyy/M/d`` text to a date; NULL for any other
-    form and for impossible calendar days such as 2021-02-30."""
+    form and for impossible calendar days such as 2021-02-30.
+
+    The common ISO form is recognised by its shape and converted with a strict
+    cast (which rejects impossible days); only the rare slash form goes through
+    a date formatter.
+    """
     t = col_(text)
-    return (F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-            .when(t.rlike(SLASH_DATE_PATTERN), F.try_to_date(t, "yyyy/M/d")))
+    sep = F.substring(t, 5, 1)
+    iso_shape = (F.length(t) == 10) & (sep == "-") & t.rlike(ISO_DATE_PATTERN)
+    return (F.when(iso_shape, t.try_cast("date"))
+            .when((sep == "/") & t.rlike(SLASH_DATE_PATTERN), F.try_to_date(t, "yyyy/M/d")))
 
 
 def parse_region_code(text: Column | str) -> Column:

@@ -54,7 +54,7 @@ class VaccinationData:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return rollups.daily_totals(self.facts).persist(StorageLevel.MEMORY_AND_DISK)
+        return rollups.daily_totals(vac.fact_counts(self.records)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def doses(self) -> list[int]:

@@ -93,24 +93,42 @@ def _reason(day: Column, code: Column) -> Column:
             .when(count.isNull(), F.lit("null_count")))
 
 
+def _parsed(records: DataFrame, extra: Sequence[str]) -> DataFrame:
+    return records.select(
+        "source_file", "line_no", parse_day("date").alias("day"),
+        parse_region_code("prefecture").alias("region_code"),
+        F.col("status").cast("int").alias("dose"), F.col("count").cast("long").alias("n"), *extra)
+
+
+def _valid(df: DataFrame) -> DataFrame:
+    return df.where(F.col("day").isNotNull() & F.col("region_code").isNotNull()
+                    & F.col("dose").isNotNull() & (F.col("dose") >= 1) & F.col("n").isNotNull())
+
+
 def dose_facts(records: DataFrame) -> DataFrame:
     """Valid dose lines, one row per (source_file, line_no).
 
     A line is valid when its date is a real day written ``yyyy-MM-dd`` or
     ``yyyy/M/d``, its code is one or two digits in 1..47, its dose number is at
     least 1 and its count is present (zero and negative counts are valid).
-    Validation is per line and copies of a line are identical, so rejected
-    lines are filtered before the shuffle that drops replayed copies.
+
+    Codes and dates are parsed once, before the shuffle that drops replayed
+    copies, so that shuffle carries parsed numbers instead of raw text. The
+    validity filter runs after it: filtering first would make the optimizer
+    repeat the parsing inside the filter.
     """
-    day = parse_day("date")
-    code = parse_region_code("prefecture")
-    parsed = records.select(
-        "source_file", "line_no", day.alias("day"), code.alias("region_code"),
-        F.col("status").cast("int").alias("dose"), F.col("count").cast("long").alias("n"),
-        "gender", "age", "medical_worker", "loaded_at")
-    valid = parsed.where(F.col("day").isNotNull() & F.col("region_code").isNotNull()
-                         & F.col("dose").isNotNull() & (F.col("dose") >= 1) & F.col("n").isNotNull())
-    return valid.dropDuplicates(LINE_KEY).select(*FACT_COLUMNS)
+    extra = ["gender", "age", "medical_worker", "loaded_at"]
+    return _valid(_parsed(records, extra).dropDuplicates(LINE_KEY)).select(*FACT_COLUMNS)
+
+
+def fact_counts(records: DataFrame) -> DataFrame:
+    """Valid lines reduced to ``(day, region_code, dose, n)``, one row per line.
+
+    The narrow form of ``dose_facts`` for totals: the shuffle that drops
+    replayed copies carries the line key and four numbers only.
+    """
+    lines = _parsed(records, []).dropDuplicates(LINE_KEY)
+    return _valid(lines).select("day", "region_code", "dose", "n")
 
 
 def quarantine(records: DataFrame, with_loaded_at: bool = False) -> DataFrame:
