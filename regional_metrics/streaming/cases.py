@@ -54,13 +54,13 @@ class CaseStream:
         self.files_per_trigger = files_per_trigger
         self.checkpoint = f"{store.root}/_checkpoint/cases"
 
-    def _apply(self, batch: DataFrame, epoch: int, current: dict | None) -> dict:
+    def _apply(self, batch: DataFrame, epoch: int, current: dict | None, run) -> None:
         cols = ["day", "region_key", "release", "cases"]
         cells = cs.release_cells(batch, self.region_keys).select(*cols)
         if current is not None:
             cells = current["case_table"].select(*cols).unionByName(cells)
-        merged = cs.merge_releases(cells)
-        return {"case_table": merged, "case_summary": cs.case_summary(merged)}
+        merged = run.write("case_table", cs.merge_releases(cells))
+        run.write("case_summary", cs.case_summary(merged))
 
     def run(self) -> None:
         sink = SnapshotSink(self.spark, self.store, self.TABLES, self._apply)

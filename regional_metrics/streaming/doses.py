@@ -31,9 +31,14 @@ QUARANTINE_BATCHES = T.StructType([T.StructField("batch_id", T.StringType())])
 
 
 def dose_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1,
-                     replay_delay: str = "1 day") -> DataFrame:
+                     replay_delay: str = "7 days") -> DataFrame:
     """Streaming dose lines from ``source`` (a folder of Parquet files, read in
-    arrival order), with replayed copies of a line dropped."""
+    arrival order), with replayed copies of a line dropped.
+
+    Copies of a line share their ``loaded_at``, so they arrive together; the
+    watermark on the arrival time only has to cover files delivered out of
+    order, and ``replay_delay`` bounds how long line keys stay in the state.
+    """
     raw = (spark.readStream.schema(DOSE_RECORDS_SCHEMA)
            .option("maxFilesPerTrigger", files_per_trigger)
            .option("recursiveFileLookup", "true")
@@ -84,18 +89,18 @@ class DoseStream:
         self.files_per_trigger = files_per_trigger
         self.checkpoint = f"{store.root}/_checkpoint/doses"
 
-    def _apply(self, batch: DataFrame, epoch: int, current: dict | None) -> dict:
+    def _apply(self, batch: DataFrame, epoch: int, current: dict | None, run) -> None:
         batch_id = f"epoch-{epoch:08d}"
         self.store.write_batch("dose_quarantine", batch_id, vac.quarantine(batch))
-        delta = daily_totals(vac.dose_facts(batch))
-        totals = delta if current is None else daily_totals(current["dose_totals"].unionByName(delta), TOTAL_KEYS)
+        delta = daily_totals(vac.fact_counts(batch))
+        if current is not None:
+            delta = daily_totals(current["dose_totals"].unionByName(delta), TOTAL_KEYS)
+        totals = run.write("dose_totals", delta)
+        run.write("coverage", coverage_current(totals, self.population))
         quarantined = self.spark.createDataFrame([(batch_id,)], QUARANTINE_BATCHES)
         if current is not None:
             quarantined = current["quarantine_batches"].unionByName(quarantined)
-        # materialise the totals first: the coverage is derived from the stored copy
-        return {"dose_totals": totals,
-                "coverage": coverage_current(totals, self.population),
-                "quarantine_batches": quarantined}
+        run.write("quarantine_batches", quarantined)
 
     def run(self) -> None:
         sink = SnapshotSink(self.spark, self.store, self.TABLES, self._apply)

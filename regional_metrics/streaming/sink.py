@@ -1,7 +1,9 @@
 """An idempotent ``foreachBatch`` sink that keeps stored tables current.
 
-Each micro-batch publishes a new snapshot of its tables to a ``TableStore``
-together with a ``stream_state`` table that records the last applied epoch.
+Each non-empty micro-batch publishes a new snapshot of its tables to a
+``TableStore`` together with a ``stream_state`` table that records the last
+applied epoch. Empty batches, which Structured Streaming runs only to advance
+a watermark, publish nothing.
 Structured Streaming may run an epoch again after a failure (``foreachBatch``
 is at-least-once); an epoch at or below the recorded one is skipped, so every
 batch is applied exactly once. The stream's own checkpoint records which input
@@ -12,27 +14,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from regional_metrics.plans.store import TableStore
+from regional_metrics.plans.store import Run, TableStore
 
 STATE = "stream_state"
 STATE_SCHEMA = T.StructType([T.StructField("last_epoch", T.LongType())])
 
 
 class SnapshotSink:
-    """``apply(batch, epoch, current)`` returns the tables to publish for a batch,
+    """``apply(batch, epoch, current, run)`` writes the tables of a batch with
+    ``run.write`` (which returns the stored copy, for later steps to read),
     given the current stored tables (``None`` before the first batch)."""
 
     def __init__(self, spark: SparkSession, store: TableStore, tables: list[str],
-                 apply: Callable[[DataFrame, int, dict | None], dict[str, DataFrame]]):
+                 apply: Callable[[DataFrame, int, dict | None, Run], None]):
         self.spark = spark
         self.store = store
         self.tables = tables
         self.apply = apply
+        self._last: int | None = None
 
     def last_epoch(self) -> int | None:
+        if self._last is not None:
+            return self._last
         run = self.store.latest_run(STATE)
         if run is None:
             return None
@@ -49,9 +56,17 @@ class SnapshotSink:
         last = self.last_epoch()
         if last is not None and epoch <= last:
             return
-        tables = self.apply(batch, epoch, self.current())
-        state = self.spark.createDataFrame([(int(epoch),)], STATE_SCHEMA)
-        self.store.publish({**tables, STATE: state})
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read once per epoch
+        try:
+            if batch.isEmpty():  # a batch that only advances the watermark changes nothing
+                return
+            run = self.store.begin()
+            self.apply(batch, epoch, self.current(), run)
+            run.write(STATE, self.spark.createDataFrame([(int(epoch),)], STATE_SCHEMA))
+            run.commit()
+        finally:
+            batch.unpersist()
+        self._last = int(epoch)
 
 
 def run_available(stream: DataFrame, sink: SnapshotSink, checkpoint: str) -> None:
