@@ -52,15 +52,15 @@ def release_cells(releases: DataFrame, region_keys: DataFrame, keep_bad_dates: b
 def merge_releases(cells: DataFrame, up_to=None) -> DataFrame:
     """Latest published value per (day, region_key), with the release it came from.
 
-    ``up_to`` limits the merge to releases dated on or before it. The struct
-    maximum orders by release first and keeps a NULL value of the latest release.
+    ``up_to`` limits the merge to releases dated on or before it. ``max_by``
+    keeps the latest release's value even when it is NULL, and its buffer is
+    fixed-width, so the merge is a hash aggregation with a partial step.
     """
     if up_to is not None:
         cells = cells.where(F.col("release") <= F.lit(up_to).cast("date"))
-    latest = F.max(F.struct("release", "cases")).alias("_latest")
-    return (cells.groupBy("day", "region_key").agg(latest)
-            .select("day", "region_key", F.col("_latest.cases").alias("cases"),
-                    F.col("_latest.release").alias("release")))
+    return (cells.groupBy("day", "region_key")
+            .agg(F.max_by("cases", "release").alias("cases"), F.max("release").alias("release"))
+            .select("day", "region_key", "cases", "release"))
 
 
 def rejected_rows(releases: DataFrame) -> DataFrame:
