@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regional_metrics.jobs.pipelines import default_store
+from regional_metrics.jobs.refresh import default_store
 from regional_metrics.operators import rollups
 from regional_metrics.plans import vaccination as vac
 from regional_metrics.plans.incremental import (
@@ -224,7 +224,7 @@ def update_coverage_series(spark: SparkSession, folder: str, watermark=None,
     store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "coverage-grid")
     grid = CoverageGrid(spark, store)
     high = newest_load(lines_after(data.records, watermark))
-    applied = high is not None and any(b == batch_id(watermark, high) for b, _, _ in grid.loads())
+    applied = high is not None and grid.folder_of(batch_id(watermark, high)) is not None
     if not applied and grid.watermark() != watermark:
         grid.rebuild(data.records, data.population, watermark)
     return grid.apply(data.records, data.population, watermark)

@@ -4,8 +4,9 @@ Both keep a ``loads`` table in their snapshot: one row per applied batch with
 its bounds ``(low, high]`` on ``loaded_at``. A batch's rows are written to an
 append-only table first; the snapshot that lists the batch is committed last,
 and that commit is what advances the watermark. A run that stops before the
-commit leaves the previous snapshot in force, and running it again rewrites
-the same batch folder, so no line is lost or counted twice.
+commit leaves the previous snapshot in force, and running it again writes the
+batch to a fresh folder that the next commit lists, so no line is lost or
+counted twice and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ LOADS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("low", T.TimestampNTZType()),
     T.StructField("high", T.TimestampNTZType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 _DAILY_KEYS = ["day", "region_code", "dose"]
@@ -69,9 +71,12 @@ class _Snapshots:
         return [tuple(r) for r in self.store.read("loads", rid).collect()]
 
     def watermark(self):
-        highs = [h for _, _, h in self.loads()]
+        highs = [row[2] for row in self.loads()]
         return max(highs) if highs else None
 
+    def folder_of(self, bid: str) -> str | None:
+        return next((row[3] for row in self.loads() if row[0] == bid), None)
+
     def loads_frame(self, rows: list[tuple]) -> DataFrame:
         return self.spark.createDataFrame(rows, LOADS_SCHEMA)
 
@@ -92,19 +97,21 @@ class DoseLoads(_Snapshots):
             return self.spark.createDataFrame([], vac.dose_facts(records).schema)
         bid = batch_id(watermark, high)
         loads = self.loads()
-        if any(b == bid for b, _, _ in loads):
-            return self.store.read_batches("dose_facts", [bid])
+        done = self.folder_of(bid)
+        if done is not None:
+            return self.store.read_batches("dose_facts", [done])
         current = self.watermark()
         if current is not None and (watermark is None or watermark < current):
             raise ValueError(f"watermark {watermark} is behind the last completed load {current}")
-        facts = self.store.write_batch("dose_facts", bid, vac.dose_facts(new))
-        self.store.write_batch("dose_quarantine", bid, vac.quarantine(new))
-        self.store.publish({"loads": self.loads_frame(loads + [(bid, watermark, high)])})
+        folder = self.store.batch_folder(bid)
+        facts = self.store.write_batch("dose_facts", folder, vac.dose_facts(new))
+        self.store.write_batch("dose_quarantine", folder, vac.quarantine(new))
+        self.store.publish({"loads": self.loads_frame(loads + [(bid, watermark, high, folder)])})
         return facts
 
     def facts(self) -> DataFrame | None:
-        ids = [b for b, _, _ in self.loads()]
-        return self.store.read_batches("dose_facts", ids) if ids else None
+        folders = [row[3] for row in self.loads()]
+        return self.store.read_batches("dose_facts", folders) if folders else None
 
 
 class CoverageGrid(_Snapshots):
@@ -118,14 +125,15 @@ class CoverageGrid(_Snapshots):
     def rebuild(self, records: DataFrame, population: DataFrame, high) -> None:
         """Build the snapshot from all lines loaded up to ``high``."""
         bid = batch_id(None, high)
+        folder = self.store.batch_folder(bid)
         base = lines_up_to(records, high)
-        facts = self.store.write_batch("dose_facts", bid, vac.dose_facts(base))
+        facts = self.store.write_batch("dose_facts", folder, vac.dose_facts(base))
         daily = rollups.daily_totals(facts)
         doses = vac.doses_found(daily)
         grid = vac.coverage_series(daily, population, doses)
         self.store.publish({"daily_totals": daily, "coverage_grid": grid,
                             "last_update": grid.limit(0),
-                            "loads": self.loads_frame([(bid, None, high)])})
+                            "loads": self.loads_frame([(bid, None, high, folder)])})
 
     def apply(self, records: DataFrame, population: DataFrame, watermark) -> DataFrame:
         """Apply the lines loaded after ``watermark``; return the grid rows that
@@ -137,11 +145,12 @@ class CoverageGrid(_Snapshots):
         if high is None:
             return self.store.read("coverage_grid", rid).limit(0)
         bid = batch_id(watermark, high)
-        if any(b == bid for b, _, _ in loads):
+        if self.folder_of(bid) is not None:
             return self.store.read("last_update", rid)
         if watermark != self.watermark():
             raise ValueError("the batch must start at the stored grid's watermark")
-        batch = self.store.write_batch("dose_facts", bid, vac.dose_facts(new))
+        folder = self.store.batch_folder(bid)
+        batch = self.store.write_batch("dose_facts", folder, vac.dose_facts(new))
         earliest = batch.agg(F.min("day")).first()[0]
         old_daily = self.store.read("daily_totals", rid)
         old_grid = self.store.read("coverage_grid", rid)
@@ -159,7 +168,7 @@ class CoverageGrid(_Snapshots):
             else:  # a new dose number adds rows on earlier days too
                 grid = series
         self.store.publish({"daily_totals": daily, "coverage_grid": grid, "last_update": changed,
-                            "loads": self.loads_frame(loads + [(bid, watermark, high)])})
+                            "loads": self.loads_frame(loads + [(bid, watermark, high, folder)])})
         return self.store.read("last_update")
 
 

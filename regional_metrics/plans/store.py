@@ -6,11 +6,11 @@ A ``TableStore`` keeps named tables under one root folder on shared storage.
   then appends one commit record to ``<root>/_commits``. Readers resolve the
   latest committed run, so a run that fails part way leaves the previous
   tables readable and unchanged, and a rerun replaces all tables together.
-* ``write_batch`` adds one batch of rows to an append-only table under
-  ``<root>/<table>/batch=<id>``. A batch counts once a committed snapshot
-  lists it. Batch ids are derived from the batch's bounds, so a batch that is
-  written again after a failure overwrites its own folder instead of adding
-  a second copy.
+* ``write_batch`` adds one batch of rows to an append-only table under a new
+  folder ``<root>/<table>/batch=<id>-<attempt>``. A batch counts only once a
+  committed snapshot lists its folder, and batch ids are derived from the
+  batch's bounds, so a batch written again after a failure is still counted
+  once. Nothing is ever overwritten or deleted.
 
 Written tables cut the lineage of what follows them: later steps read the
 stored files, so a lost executor recomputes from storage, not from the raw
@@ -92,19 +92,23 @@ class TableStore:
 
     # -------------------------------------------------------------- batches
 
-    def write_batch(self, name: str, batch_id: str, df: DataFrame) -> DataFrame:
-        """Write one batch of an append-only table and return it read back.
+    @staticmethod
+    def batch_folder(batch_id: str) -> str:
+        """A fresh folder name for one attempt at writing a batch."""
+        return f"batch={batch_id}-{uuid.uuid4().hex[:8]}"
 
-        The batch folder is overwritten, so writing the same batch again after
-        a failure leaves one copy. A batch counts only once a committed
-        snapshot lists it (see ``DoseLoads`` and ``CoverageGrid``).
+    def write_batch(self, name: str, folder: str, df: DataFrame) -> DataFrame:
+        """Write one batch of an append-only table into a new folder and return
+        it read back. Nothing is overwritten: an attempt that fails before its
+        snapshot is committed leaves a folder that no snapshot lists and no
+        reader opens.
         """
-        path = f"{self.path(name)}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.path(name)}/{folder}"
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def read_batches(self, name: str, batch_ids: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path(name)}/batch={b}" for b in sorted(batch_ids)])
+    def read_batches(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path(name)}/{f}" for f in sorted(folders)])
 
 
 class Run:
@@ -118,7 +122,7 @@ class Run:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table of this run and return it read back from storage."""
         path = f"{self.store.path(name)}/run={self.run_id}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self.tables.append(name)
         return self.store.spark.read.parquet(path)
 

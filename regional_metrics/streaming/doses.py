@@ -90,7 +90,7 @@ class DoseStream:
         self.checkpoint = f"{store.root}/_checkpoint/doses"
 
     def _apply(self, batch: DataFrame, epoch: int, current: dict | None, run) -> None:
-        batch_id = f"epoch-{epoch:08d}"
+        batch_id = self.store.batch_folder(f"epoch-{epoch:08d}")
         self.store.write_batch("dose_quarantine", batch_id, vac.quarantine(batch))
         delta = daily_totals(vac.fact_counts(batch))
         if current is not None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
-from regional_metrics.jobs import pipelines
+from regional_metrics.jobs import refresh
 from regional_metrics.jobs.vaccination import VaccinationData
 from regional_metrics.operators.rollups import daily_totals
 from regional_metrics.plans import vaccination as vac
@@ -87,14 +87,14 @@ def test_failed_run_leaves_previous_tables(spark):
 def test_refresh_job_writes_consistent_tables(spark):
     folder = data_folder("sf0.001")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ranking = pipelines.refresh_vaccination_views(spark, folder, store_root=root)
+    ranking = refresh.refresh_vaccination_views(spark, folder, store_root=root)
     data = VaccinationData(spark, folder)
     assert _same(ranking, data.ranking())
     store = TableStore(spark, root)
     assert _same(store.read("dose_facts"), data.facts)
     assert _same(store.read("coverage_grid"), data.series)
     assert _same(store.read("dose_quarantine"), vac.quarantine(data.records))
-    again = pipelines.refresh_vaccination_views(spark, folder, store_root=root)
+    again = refresh.refresh_vaccination_views(spark, folder, store_root=root)
     assert _same(again, ranking)
     totals = daily_totals(store.read("dose_facts"))
     assert _same(totals, data.daily)
