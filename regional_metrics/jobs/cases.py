@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regional_metrics.plans import cases as cs
+from regional_metrics.plans import vaccination as vac
 from regional_metrics.sources.tables import Inputs
 
 
@@ -60,6 +61,14 @@ def case_release_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cs.case_release_audit(data.releases, data.region_keys)
 
 
+def case_rate_per_100k(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cases per 100,000 residents per region key, with a 7-row mean rate."""
+    data = CaseData(spark, folder)
+    dim = vac.region_dimension(data.inputs.regions)
+    population = vac.population_table(data.inputs.population_sheet, dim)
+    return cs.case_rate_per_100k(data.merged(), dim, population)
+
+
 def case_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-day cases with day and week changes and labels, per region key."""
     return cs.case_summary(CaseData(spark, folder).merged())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from regional_metrics.jobs.refresh import default_store
 from regional_metrics.operators import rollups
 from regional_metrics.plans import vaccination as vac
+from regional_metrics.plans.census import census_long
 from regional_metrics.plans.incremental import (
     CoverageGrid,
     DoseLoads,
@@ -119,6 +120,12 @@ def resume_dose_ingest(spark: SparkSession, folder: str, watermark=None,
     return DoseLoads(spark, store).load(data.records, as_timestamp(watermark))
 
 
+def coverage_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of the under-65 and 65-and-over groups per region and dose."""
+    data = VaccinationData(spark, folder)
+    return vac.coverage_by_age_group(data.records, census_long(data.inputs.census_sheet), data.dim)
+
+
 def dose_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number and list of distinct dose numbers among valid facts."""
     return rollups.dose_count(VaccinationData(spark, folder).daily)

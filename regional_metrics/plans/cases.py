@@ -154,3 +154,21 @@ def case_day_lookup(merged: DataFrame, probes: DataFrame) -> DataFrame:
     """Published cases at (region_key, day) probes; exact keys and days only."""
     p = probes.select(F.col("region_key").cast("string"), F.col("day").cast("date")).distinct()
     return merged.join(p, ["region_key", "day"], "left_semi").select("region_key", "day", "cases")
+
+
+def case_rate_per_100k(merged: DataFrame, dim: DataFrame, population: DataFrame) -> DataFrame:
+    """Daily cases per 100,000 residents per region key, with the mean rate of
+    the last 7 rows (this one included, non-null values only).
+
+    ``ALL`` takes the national population row. Keys without a population, or
+    with a population of 0, get NULL rates.
+    """
+    pops = (dim.select("region_key", "region_code")
+            .join(population.where(F.col("region_code").isNotNull()).select("region_code", "population"),
+                  "region_code"))
+    rated = (merged.join(pops, "region_key", "left")
+             .withColumn("rate", F.try_divide(F.col("cases").cast("double") * F.lit(100000.0),
+                                              F.col("population").cast("double"))))
+    w = Window.partitionBy("region_key").orderBy("day").rowsBetween(-6, 0)
+    return rated.select("region_key", "day", "cases", "population", "rate",
+                        F.avg("rate").over(w).alias("rate_mean_7"))

@@ -211,6 +211,29 @@ def _with(cte: str, body: str) -> str:
 
 # ------------------------------------------------------------------ statements
 
+COVERAGE_BY_AGE_GROUP = _with(CHECKED_LINES_CTE + "," + REGION_DIMENSION_CTE + "," + CENSUS_LONG_CTE + """,
+per_region AS (SELECT region_code, age, dose, CAST(sum(n) AS BIGINT) AS cum_n FROM facts GROUP BY ALL),
+with_nation AS (
+  SELECT * FROM per_region
+  UNION ALL SELECT 0, age, dose, CAST(sum(cum_n) AS BIGINT) FROM per_region GROUP BY age, dose
+),
+combos AS (SELECT DISTINCT age, dose FROM with_nation),
+grid AS (SELECT c.region_code, k.age, k.dose
+         FROM (SELECT CAST(range AS INTEGER) AS region_code FROM range(0, 48)) c CROSS JOIN combos k),
+pops AS (
+  SELECT d.region_code, g.age, g.population FROM (
+    SELECT pref_name, CASE WHEN band_ord <= 12 THEN '-64' ELSE '65-' END AS age, sum(people) AS population
+    FROM census_long WHERE level IN ('nation', 'prefecture') AND sex = '計' GROUP BY ALL
+  ) g JOIN dim d ON d.official_name = g.pref_name
+)""", """
+SELECT g.region_code, g.age, g.dose, CAST(COALESCE(w.cum_n, 0) AS BIGINT) AS cum_n,
+  CAST(p.population AS BIGINT) AS population,
+  CASE WHEN p.population IS NULL OR p.population = 0 THEN NULL
+       ELSE CAST(COALESCE(w.cum_n, 0) AS DOUBLE) / CAST(p.population AS DOUBLE) * 100 END AS pct
+FROM grid g
+LEFT JOIN with_nation w ON w.region_code = g.region_code AND w.age IS NOT DISTINCT FROM g.age AND w.dose = g.dose
+LEFT JOIN pops p ON p.region_code = g.region_code AND p.age = g.age""")
+
 LOAD_REGION_DIMENSION = _with(REGION_DIMENSION_CTE, "SELECT region_code, region_name, region_key, official_name FROM dim")
 
 INGEST_POPULATION_SHEET = _with(POPULATION_CTE, "SELECT * FROM pop")
@@ -374,6 +397,18 @@ SELECT f.source_file, f.release, f.rows, f.bad_dates, f.first_day, f.last_day,
   CAST(COALESCE(r.revised_cells, 0) AS BIGINT) AS revised_cells
 FROM files f LEFT JOIN blanks b USING (source_file) LEFT JOIN revisions r USING (release)""")
 
+CASE_RATE_PER_100K = _with(CASE_CELLS_CTE + "," + POPULATION_CTE + """,
+rated AS (
+  SELECT m.region_key, m.day, m.cases, p.population,
+    CASE WHEN p.population IS NULL OR p.population = 0 THEN NULL
+         ELSE CAST(m.cases AS DOUBLE) * 100000.0 / CAST(p.population AS DOUBLE) END AS rate
+  FROM merged m
+  LEFT JOIN (SELECT d.region_key, c.population FROM dim d JOIN popc c USING (region_code)) p USING (region_key)
+)""", """
+SELECT region_key, day, cases, population, rate,
+  avg(rate) OVER (PARTITION BY region_key ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rate_mean_7
+FROM rated""")
+
 CASE_TREND_SERIES = _with(TREND_CTE, "SELECT * FROM trend")
 
 CASE_SUMMARY = _with(TREND_CTE, """
@@ -497,6 +532,7 @@ LEFT JOIN dim d ON d.region_name = n.name""")
 
 
 STATEMENTS = {
+    "coverage_by_age_group": COVERAGE_BY_AGE_GROUP,
     "load_region_dimension": LOAD_REGION_DIMENSION,
     "ingest_population_sheet": INGEST_POPULATION_SHEET,
     "ingest_dose_records": INGEST_DOSE_RECORDS,
@@ -525,6 +561,7 @@ STATEMENTS = {
     "case_revisions": CASE_REVISIONS,
     "case_release_audit": CASE_RELEASE_AUDIT,
     "case_summary": CASE_SUMMARY,
+    "case_rate_per_100k": CASE_RATE_PER_100K,
     "case_trend_series": CASE_TREND_SERIES,
     "period_slice": PERIOD_SLICE,
     "case_peak_days": CASE_PEAK_DAYS,

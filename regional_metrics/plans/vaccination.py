@@ -383,3 +383,38 @@ def affected_days(series: DataFrame, new_facts: DataFrame) -> DataFrame:
     """
     earliest = new_facts.agg(F.min("day").alias("_from"))
     return (series.join(earliest, F.col("day") >= F.col("_from"), "left_semi"))
+
+
+# ------------------------------------------------------------ coverage by age group
+
+UNDER_65, OVER_65 = "-64", "65-"  # the dose records' age groups with a census denominator
+LAST_BAND_UNDER_65 = 12  # census band 12 is ages 60-64
+
+
+def coverage_by_age_group(records: DataFrame, census_long: DataFrame, dim: DataFrame,
+                          region_codes: Sequence[int] = ALL_CODES) -> DataFrame:
+    """Cumulative doses per region code, age group and dose, with coverage of
+    that age group's census population (both sexes, bands 0-64 or 65 and over).
+
+    Code 0 sums all regions and takes the census's national row. Every code gets
+    a row for every (age group, dose) found among valid lines, 0 when it has
+    none; groups without a census denominator (unknown age) get NULL coverage.
+    """
+    lines = _valid(_parsed(records, ["age"]).dropDuplicates(LINE_KEY))
+    per_region = lines.groupBy("region_code", "age", "dose").agg(F.sum("n").cast("long").alias("cum_n"))
+    with_nation = national_rollup(per_region, keys=("age", "dose"), measure="cum_n")
+    codes = F.array(*[F.lit(c) for c in region_codes])
+    zeros = (with_nation.select("age", "dose").distinct()
+             .select("age", "dose", F.explode(codes).alias("region_code"))
+             .withColumn("cum_n", F.lit(0).cast("long")))
+    filled = (zeros.unionByName(with_nation.select("age", "dose", "region_code", "cum_n"))
+              .groupBy("region_code", "age", "dose").agg(F.sum("cum_n").cast("long").alias("cum_n")))
+    group = F.when(F.col("band_ord") <= LAST_BAND_UNDER_65, F.lit(UNDER_65)).otherwise(F.lit(OVER_65))
+    areas = census_long.where(F.col("level").isin("nation", "prefecture") & (F.col("sex") == BOTH_SEXES))
+    pops = (areas.groupBy(F.col("pref_name").alias("official_name"), group.alias("age"))
+            .agg(F.sum("people").alias("population"))
+            .join(dim.select("official_name", "region_code"), "official_name")
+            .select("region_code", "age", "population"))
+    out = filled.join(pops, ["region_code", "age"], "left")
+    return out.select("region_code", "age", "dose", "cum_n", "population",
+                      coverage_pct("cum_n", "population").alias("pct"))
