@@ -10,7 +10,6 @@ whose result is approximate or depends on written state have no statement.
 from __future__ import annotations
 
 DOSE_NUMBERS = range(1, 8)  # dose numbers present in the shipped tables
-REGION_KEY_SQL = "SELECT region_key FROM regions"
 
 # ------------------------------------------------------------------ shared CTEs
 

@@ -47,7 +47,6 @@ DEFAULT_RANK_DOSES = (3, 2, 1)
 
 FACT_COLUMNS = ["source_file", "line_no", "day", "region_code", "dose", "n",
                 "gender", "age", "medical_worker", "loaded_at"]
-QUARANTINE_COLUMNS = ["source_file", "line_no", "reason", "raw_date", "raw_prefecture"]
 
 
 # ---------------------------------------------------------------- dimensions
@@ -198,13 +197,6 @@ def redelivered_records(facts: DataFrame) -> DataFrame:
             .withColumn("extra_doses", (F.col("n") * (F.col("copies") - 1)).cast("long")))
 
 
-def resume_after(facts: DataFrame, watermark) -> DataFrame:
-    """Fact rows of lines loaded strictly after ``watermark`` (None keeps all)."""
-    if watermark is None:
-        return facts
-    return facts.where(F.col("loaded_at") > F.lit(watermark).cast("timestamp_ntz"))
-
-
 # ------------------------------------------------------------ coverage grid
 
 def doses_found(daily: DataFrame) -> list[int]:
@@ -374,17 +366,6 @@ def dose_day_lookup(series: DataFrame, probes: DataFrame) -> DataFrame:
             .select("region_code", "day", "dose", "n", "cum_n", "pct"))
 
 
-def affected_days(series: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """Rows of the coverage series on or after the earliest day among new lines.
-
-    A late line changes its own day and every running total after it, and
-    nothing before; merging these rows into a stored grid by key brings it up
-    to date. No new lines gives no rows.
-    """
-    earliest = new_facts.agg(F.min("day").alias("_from"))
-    return (series.join(earliest, F.col("day") >= F.col("_from"), "left_semi"))
-
-
 # ------------------------------------------------------------ coverage by age group
 
 UNDER_65, OVER_65 = "-64", "65-"  # the dose records' age groups with a census denominator
