@@ -64,3 +64,20 @@ def test_case_merge_is_one_hash_aggregation(spark):
     text = plan_text(cases.ingest_case_releases(spark, data_folder("sf0.001")))
     assert "HashAggregate" in text and "SortAggregate" not in text
     assert "partial_max" in text
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_use_no_cross_or_nested_loop_join(spark, name):
+    text = plan_text(REPORTS[name](spark, data_folder("sf0.001")))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_running_total_reuses_the_grid_partitioning(spark):
+    df = vaccination.coverage_series(spark, data_folder("sf0.001"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    first_exchange = next(line for line in lines[window + 1:] if "Exchange" in line)
+    assert "hashpartitioning(region_code" in first_exchange and "REPARTITION_BY_COL" in first_exchange
