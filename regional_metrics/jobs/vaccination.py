@@ -126,6 +126,11 @@ def coverage_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
     return vac.coverage_by_age_group(data.records, census_long(data.inputs.census_sheet), data.dim)
 
 
+def dose_mix_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sex's share of the doses per region, month and dose number."""
+    return vac.dose_mix_by_sex(VaccinationData(spark, folder).records)
+
+
 def dose_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number and list of distinct dose numbers among valid facts."""
     return rollups.dose_count(VaccinationData(spark, folder).daily)

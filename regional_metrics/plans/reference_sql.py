@@ -233,6 +233,21 @@ FROM grid g
 LEFT JOIN with_nation w ON w.region_code = g.region_code AND w.age IS NOT DISTINCT FROM g.age AND w.dose = g.dose
 LEFT JOIN pops p ON p.region_code = g.region_code AND p.age = g.age""")
 
+DOSE_MIX_BY_SEX = _with(CHECKED_LINES_CTE + """,
+per AS (
+  SELECT region_code, CAST(date_trunc('month', day) AS DATE) AS month, dose, gender,
+         CAST(sum(n) AS BIGINT) AS n
+  FROM facts GROUP BY ALL
+),
+with_nation AS (
+  SELECT * FROM per
+  UNION ALL SELECT 0, month, dose, gender, CAST(sum(n) AS BIGINT) FROM per GROUP BY month, dose, gender
+)""", """
+SELECT region_code, month, dose, gender, n,
+  CASE WHEN sum(n) OVER (PARTITION BY region_code, month, dose) = 0 THEN NULL
+       ELSE CAST(n AS DOUBLE) / CAST(sum(n) OVER (PARTITION BY region_code, month, dose) AS DOUBLE) END AS share
+FROM with_nation""")
+
 LOAD_REGION_DIMENSION = _with(REGION_DIMENSION_CTE, "SELECT region_code, region_name, region_key, official_name FROM dim")
 
 INGEST_POPULATION_SHEET = _with(POPULATION_CTE, "SELECT * FROM pop")
@@ -532,6 +547,7 @@ LEFT JOIN dim d ON d.region_name = n.name""")
 
 STATEMENTS = {
     "coverage_by_age_group": COVERAGE_BY_AGE_GROUP,
+    "dose_mix_by_sex": DOSE_MIX_BY_SEX,
     "load_region_dimension": LOAD_REGION_DIMENSION,
     "ingest_population_sheet": INGEST_POPULATION_SHEET,
     "ingest_dose_records": INGEST_DOSE_RECORDS,

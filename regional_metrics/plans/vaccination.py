@@ -399,3 +399,17 @@ def coverage_by_age_group(records: DataFrame, census_long: DataFrame, dim: DataF
     out = filled.join(pops, ["region_code", "age"], "left")
     return out.select("region_code", "age", "dose", "cum_n", "population",
                       coverage_pct("cum_n", "population").alias("pct"))
+
+
+def dose_mix_by_sex(records: DataFrame) -> DataFrame:
+    """Each sex's share of the doses of each dose number, per region code (0 is
+    the nation) and month. Shares of one (region, month, dose) add up to 1; NULL
+    when its total is 0. A NULL sex is a group of its own.
+    """
+    lines = _valid(_parsed(records, ["gender"]).dropDuplicates(LINE_KEY))
+    per = (lines.groupBy("region_code", F.trunc("day", "month").alias("month"), "dose", "gender")
+           .agg(F.sum("n").cast("long").alias("n")))
+    with_nation = national_rollup(per, keys=("month", "dose", "gender"), measure="n")
+    total = F.sum("n").over(Window.partitionBy("region_code", "month", "dose"))  # at most a few sexes
+    return with_nation.select("region_code", "month", "dose", "gender", "n",
+                              F.try_divide(F.col("n").cast("double"), total.cast("double")).alias("share"))
