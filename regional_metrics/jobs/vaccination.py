@@ -131,6 +131,11 @@ def dose_mix_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     return vac.dose_mix_by_sex(VaccinationData(spark, folder).records)
 
 
+def region_dose_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each region's first dose-1 fact to its first fact of each dose, against the nation."""
+    return vac.region_dose_lag(VaccinationData(spark, folder).daily)
+
+
 def dose_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number and list of distinct dose numbers among valid facts."""
     return rollups.dose_count(VaccinationData(spark, folder).daily)

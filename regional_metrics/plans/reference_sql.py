@@ -248,6 +248,20 @@ SELECT region_code, month, dose, gender, n,
        ELSE CAST(n AS DOUBLE) / CAST(sum(n) OVER (PARTITION BY region_code, month, dose) AS DOUBLE) END AS share
 FROM with_nation""")
 
+REGION_DOSE_LAG = _with(DAILY_CTE + """,
+firsts AS (
+  SELECT region_code, dose, min(day) AS first_day FROM daily GROUP BY ALL
+  UNION ALL SELECT 0, dose, min(day) FROM daily GROUP BY dose
+),
+lags AS (
+  SELECT region_code, dose, first_day,
+    CAST(first_day - min(first_day) FILTER (WHERE dose = 1) OVER (PARTITION BY region_code) AS INTEGER) AS lag_days
+  FROM firsts
+)""", """
+SELECT l.region_code, l.dose, l.first_day, l.lag_days, n.lag_days AS nation_lag_days,
+  l.lag_days - n.lag_days AS lag_vs_nation
+FROM lags l LEFT JOIN (SELECT dose, lag_days FROM lags WHERE region_code = 0) n USING (dose)""")
+
 LOAD_REGION_DIMENSION = _with(REGION_DIMENSION_CTE, "SELECT region_code, region_name, region_key, official_name FROM dim")
 
 INGEST_POPULATION_SHEET = _with(POPULATION_CTE, "SELECT * FROM pop")
@@ -548,6 +562,7 @@ LEFT JOIN dim d ON d.region_name = n.name""")
 STATEMENTS = {
     "coverage_by_age_group": COVERAGE_BY_AGE_GROUP,
     "dose_mix_by_sex": DOSE_MIX_BY_SEX,
+    "region_dose_lag": REGION_DOSE_LAG,
     "load_region_dimension": LOAD_REGION_DIMENSION,
     "ingest_population_sheet": INGEST_POPULATION_SHEET,
     "ingest_dose_records": INGEST_DOSE_RECORDS,

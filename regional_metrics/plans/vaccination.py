@@ -413,3 +413,21 @@ def dose_mix_by_sex(records: DataFrame) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy("region_code", "month", "dose"))  # at most a few sexes
     return with_nation.select("region_code", "month", "dose", "gender", "n",
                               F.try_divide(F.col("n").cast("double"), total.cast("double")).alias("share"))
+
+
+def region_dose_lag(daily: DataFrame) -> DataFrame:
+    """Days from a region's first dose-1 fact to its first fact of each dose
+    number, beside the nation's lag (code 0, first facts over all regions).
+
+    Works on the daily totals, so every step is bounded by regions x doses.
+    """
+    firsts = daily.groupBy("region_code", "dose").agg(F.min("day").alias("first_day"))
+    nation = daily.groupBy("dose").agg(F.min("day").alias("first_day")).withColumn("region_code", F.lit(NATION_CODE))
+    both = firsts.unionByName(nation.select("region_code", "dose", "first_day"))
+    dose_1 = F.min(F.when(F.col("dose") == 1, F.col("first_day"))).over(Window.partitionBy("region_code"))
+    lags = both.withColumn("lag_days", F.datediff("first_day", dose_1).cast("int"))
+    national = (lags.where(F.col("region_code") == NATION_CODE)
+                .select("dose", F.col("lag_days").alias("nation_lag_days")))
+    return (lags.join(national, "dose", "left")
+            .select("region_code", "dose", "first_day", "lag_days", "nation_lag_days",
+                    (F.col("lag_days") - F.col("nation_lag_days")).alias("lag_vs_nation")))
