@@ -37,7 +37,7 @@ from regional_metrics.functions.expressions import (
 )
 from regional_metrics.operators.lookups import BOTH_SEXES, FEMALE, MALE, attach_population
 from regional_metrics.operators.reshape import densify_grid, pivot_doses
-from regional_metrics.operators.rollups import daily_totals, distinct_values, national_rollup
+from regional_metrics.operators.rollups import distinct_values, national_rollup
 from regional_metrics.operators.windows import rank_order, running_total
 
 ALL_CODES = list(range(NATION_CODE, LAST_REGION + 1))
