@@ -1,10 +1,10 @@
 """Exact copies: groups of documents whose texts are equal without their white space.
 
-Each task first reduces its own rows to one per content. Partial results then
-meet by content and salt, and at last one row per salt meets by content alone,
-so a text that fills a third of the table reaches the last step as a handful of
-rows. Both steps group by the whole content next to its digest: texts are
-compared in full, not only by digest.
+Each task first reduces its own rows to one per content. The digests of the
+largest groups are dealt out under several salts and their winners are combined
+afterwards, so a text that fills a third of the table never meets in one task.
+Both steps group by the whole content next to its digest: texts are compared in
+full, not only by digest.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from .text import WORD_SPACE
 RANK = "decimal(38,0)"
 ID_SPAN = "20000000000000000000"
 ID_TOP = "9223372036854775808"
+#: So many of the largest groups are salted; no other can hold more than one in so many rows.
+SALTED = 1000
 
 
 def _number(value: str) -> F.Column:
@@ -41,9 +43,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(doc_id.alias("doc_id"), F.translate(text, WORD_SPACE, "").alias("content"),
                        (F.length(text).cast("decimal(10,0)") * _number(ID_SPAN) + below).cast(RANK).alias("rank"))
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))
-    merged = (rows.groupBy("text_sha256", "content", (F.spark_partition_id() % salts).alias("salt"))
-              .agg(F.max("rank").alias("best"), F.count("*").alias("n"))
-              .groupBy("text_sha256", "content").agg(F.max("best").alias("best"), F.sum("n").alias("n")))
+    large = (rows.groupBy("text_sha256").count().where("count > 1").orderBy(F.desc("count"), "text_sha256").limit(SALTED)
+             .select("text_sha256", F.lit(True).alias("large")))
+    marked = rows.join(F.broadcast(large), "text_sha256", "left")
+    totals = F.max("best").alias("best"), F.sum("n").alias("n")
+    firsts = F.max("rank").alias("best"), F.count("*").alias("n")
+    winners = (marked.where("large").groupBy("text_sha256", "content", (F.spark_partition_id() % salts).alias("salt"))
+               .agg(*firsts).groupBy("text_sha256", "content").agg(*totals))
+    merged = marked.where("large IS NULL").groupBy("text_sha256", "content").agg(*firsts).union(winners)
     groups = merged.groupBy("text_sha256").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"),
                                                F.count("*").alias("contents"))
     groups = groups.where(F.assert_true(F.col("contents") == 1, F.lit("different texts share a digest")).isNull())
