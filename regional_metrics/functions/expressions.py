@@ -33,9 +33,9 @@ TEN_THOUSAND_UNIT = "万"
 
 # Accepted date spellings: ISO with zero padding, and year/month/day with
 # optional padding. Anything else (spaces, signs, other digits) is rejected.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
-REGION_CODE_PATTERN = r"^[0-9]{1,2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
+REGION_CODE_PATTERN = r"^[0-9]{1,2}\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regional_metrics.jobs.vaccination import written
 from regional_metrics.plans import cases as cs
 from regional_metrics.plans import vaccination as vac
 from regional_metrics.sources.tables import Inputs
@@ -41,7 +42,7 @@ class CaseData:
 
 def ingest_case_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The merged case table: each (day, region_key) with its latest published value."""
-    return CaseData(spark, folder).merged()
+    return written(spark, folder, cases=CaseData(spark, folder).merged())
 
 
 def case_table_as_of_release(spark: SparkSession, folder: str, release=None) -> DataFrame:

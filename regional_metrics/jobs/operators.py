@@ -57,8 +57,7 @@ def snapshot_population(spark: SparkSession, folder: str) -> DataFrame:
     keeping unmatched rows of both sides."""
     data = VaccinationData(spark, folder)
     totals = rollups.national_rollup(rollups.daily_totals(data.daily, ["region_code", "dose"]), keys=("dose",))
-    pop = data.population.where(F.col("region_code").isNotNull()).select("region_code", "official_name",
-                                                                       "population")
+    pop = data.population.select("region_code", "official_name", "population")
     return totals.join(pop, "region_code", "full")
 
 

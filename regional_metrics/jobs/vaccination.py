@@ -69,24 +69,31 @@ class VaccinationData:
         return vac.coverage_ranking(self.daily, self.population, self.dim, self.doses)
 
 
+def written(spark: SparkSession, folder: str, **tables: DataFrame) -> DataFrame:
+    """Publish tables together to the folder's store and return the first as stored. A rerun replaces them."""
+    store = default_store(spark, folder, "tables")
+    return store.read(next(iter(tables)), store.publish(tables))
+
+
 def load_region_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The 48-row region dimension with integer codes and official names."""
-    return VaccinationData(spark, folder).dim
+    return written(spark, folder, region_dimension=VaccinationData(spark, folder).dim)
 
 
 def ingest_population_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """One population row per region, keyed by region code through the official name."""
-    return VaccinationData(spark, folder).population
+    return written(spark, folder, population=VaccinationData(spark, folder).population)
 
 
 def ingest_dose_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid dose line once, with parsed day, region code, dose and count."""
-    return VaccinationData(spark, folder).facts
+    data = VaccinationData(spark, folder)
+    return written(spark, folder, dose_facts=data.facts, dose_quarantine=vac.quarantine(data.records))
 
 
 def quarantine_dose_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected dose line once, with its first failing rule and raw text."""
-    return vac.quarantine(VaccinationData(spark, folder).records)
+    return written(spark, folder, dose_quarantine=vac.quarantine(VaccinationData(spark, folder).records))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +249,6 @@ def update_coverage_series(spark: SparkSession, folder: str, watermark=None,
     grid = CoverageGrid(spark, store)
     high = newest_load(lines_after(data.records, watermark))
     applied = high is not None and grid.folder_of(batch_id(watermark, high)) is not None
-    if not applied and grid.watermark() != watermark:
+    if not applied and (grid.run_id() is None or grid.watermark() != watermark):
         grid.rebuild(data.records, data.population, watermark)
     return grid.apply(data.records, data.population, watermark)

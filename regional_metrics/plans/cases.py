@@ -29,21 +29,22 @@ TREND_COLUMNS = ["region_key", "day", "cases", "day_change", "mean_7", "prior_me
 
 
 def release_date(source_file: str = CASE_FILE_COLUMN):
-    return F.to_date(F.regexp_extract(F.col(source_file), RELEASE_DATE_PATTERN, 1), "yyyyMMdd")
+    """The day in a release's file name; NULL when it has none."""
+    return F.try_to_timestamp(F.regexp_extract(F.col(source_file), RELEASE_DATE_PATTERN, 1), F.lit("yyyyMMdd")).cast("date")
 
 
 def release_cells(releases: DataFrame, region_keys: DataFrame, keep_bad_dates: bool = False) -> DataFrame:
     """Every published cell as a row: ``source_file, release, raw_date, day,
     region_key, cases``. Only ``ALL`` and the columns named by the region list
-    are kept; NULL cells stay as rows. Rows whose date does not parse are
-    dropped unless ``keep_bad_dates``."""
+    are kept; NULL cells stay as rows. Rows whose date does not parse and files
+    without a release day are dropped unless ``keep_bad_dates``."""
     values = case_value_columns(releases)
     base = releases.select(
         F.col(CASE_FILE_COLUMN).alias("source_file"), release_date().alias("release"),
         F.col(CASE_DAY_COLUMN).alias("raw_date"), parse_day(CASE_DAY_COLUMN).alias("day"),
         *[F.col(f"`{c}`").cast("long").alias(c) for c in values])
     if not keep_bad_dates:
-        base = base.where(F.col("day").isNotNull())
+        base = base.where(F.col("day").isNotNull() & F.col("release").isNotNull())
     long = unpivot_series(base, ["source_file", "release", "raw_date", "day"], values, "region_key", "cases")
     keys = region_keys.select("region_key").distinct()
     return long.join(keys, "region_key", "left_semi")

@@ -62,17 +62,21 @@ def population_pyramid(long: DataFrame, level: str, name: str) -> DataFrame:
     return out.select("scope", "area_code", "band_ord", "band", "male", "female")
 
 
+def area_name():
+    """What tells rows without an area code apart: their region and municipality. NULL where a code does."""
+    return F.when(F.col("area_code").isNull(), F.struct("pref_name", "muni_name"))
+
+
 def pyramid_all_areas(long: DataFrame) -> DataFrame:
     """Male, female and both-sexes counts per band of every area, each area
     showing only its own rows (0 where a sex row is missing).
 
     One aggregation per (area_code, band): the descriptive columns are the same
-    on all rows of an area, and rows without an area code form one group of
-    their own rather than being dropped.
+    on all rows of an area. Rows without an area code are told apart by name.
     """
     def pick(sex):
         return F.coalesce(F.max(F.when(F.col("sex") == sex, F.col("people"))), F.lit(0).cast("long"))
-    return (long.groupBy("area_code", "band_ord", "band")
+    return (long.groupBy("area_code", area_name().alias("named"), "band_ord", "band")
             .agg(F.min("level").alias("level"), F.min("pref_name").alias("pref_name"),
                  F.min("muni_name").alias("muni_name"),
                  pick(MALE).alias("male"), pick(FEMALE).alias("female"), pick(BOTH_SEXES).alias("both_sexes"))
@@ -103,7 +107,7 @@ def census_consistency_check(sheet: DataFrame, long: DataFrame) -> DataFrame:
                              F.col("total").alias("actual"), band_sum.cast("long").alias("expected"))
                  .where(~F.col("actual").eqNullSafe(F.col("expected"))))
 
-    by_sex = sexes_side_by_side(long, ["area_code", "band_ord"])
+    by_sex = sexes_side_by_side(long.withColumn("named", area_name()), ["area_code", "named", "band_ord"])
     sex_split_fail = (by_sex.where(F.col("both_sexes").isNotNull() & F.col("male").isNotNull()
                                    & F.col("female").isNotNull())
                       .select(F.lit("sex_split").alias("check"), "area_code", F.lit(BOTH_SEXES).alias("sex"),

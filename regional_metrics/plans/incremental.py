@@ -71,7 +71,7 @@ class _Snapshots:
         return [tuple(r) for r in self.store.read("loads", rid).collect()]
 
     def watermark(self):
-        highs = [row[2] for row in self.loads()]
+        highs = [row[2] for row in self.loads() if row[2] is not None]
         return max(highs) if highs else None
 
     def folder_of(self, bid: str) -> str | None:
@@ -85,29 +85,23 @@ class DoseLoads(_Snapshots):
     """Append-only dose fact and quarantine tables loaded batch by batch."""
 
     def load(self, records: DataFrame, watermark=None) -> DataFrame:
-        """Load the valid lines loaded after ``watermark`` (all when None) as one
-        batch, quarantine its rejected lines, then advance the watermark.
+        """The valid lines loaded after ``watermark`` (all when None).
 
-        Returns the batch's fact rows. Loading the same batch again returns the
-        stored rows without writing anything.
+        Whatever the watermark, the lines that the store lacks are appended first
+        as one batch, with their rejected lines in quarantine. So no line is lost
+        when the watermark is ahead of the store, nor stored twice when it is
+        behind.
         """
-        new = lines_after(records, watermark)
-        high = newest_load(new)
-        if high is None:
-            return self.spark.createDataFrame([], vac.dose_facts(records).schema)
-        bid = batch_id(watermark, high)
-        loads = self.loads()
-        done = self.folder_of(bid)
-        if done is not None:
-            return self.store.read_batches("dose_facts", [done])
         current = self.watermark()
-        if current is not None and (watermark is None or watermark < current):
-            raise ValueError(f"watermark {watermark} is behind the last completed load {current}")
-        folder = self.store.batch_folder(bid)
-        facts = self.store.write_batch("dose_facts", folder, vac.dose_facts(new))
-        self.store.write_batch("dose_quarantine", folder, vac.quarantine(new))
-        self.store.publish({"loads": self.loads_frame(loads + [(bid, watermark, high, folder)])})
-        return facts
+        missing = lines_after(records, current)
+        high = newest_load(missing)
+        if high is not None:
+            loads, bid = self.loads(), batch_id(current, high)
+            folder = self.store.batch_folder(bid)
+            self.store.write_batch("dose_facts", folder, vac.dose_facts(missing))
+            self.store.write_batch("dose_quarantine", folder, vac.quarantine(missing))
+            self.store.publish({"loads": self.loads_frame(loads + [(bid, current, high, folder)])})
+        return vac.dose_facts(lines_after(records, watermark))
 
     def facts(self) -> DataFrame | None:
         folders = [row[3] for row in self.loads()]

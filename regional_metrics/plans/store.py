@@ -56,7 +56,9 @@ class TableStore:
     def _read_log(self, name: str, schema: T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     # -------------------------------------------------------------- snapshots
@@ -77,7 +79,7 @@ class TableStore:
             return None
         if table is not None:
             log = log.where(F.array_contains("tables", table))
-        row = log.agg(F.max("run_id")).first()
+        row = log.agg(F.max_by("run_id", F.struct("committed_at", "run_id"))).first()
         return row[0] if row else None
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:

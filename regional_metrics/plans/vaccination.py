@@ -112,12 +112,13 @@ def dose_facts(records: DataFrame) -> DataFrame:
     least 1 and its count is present (zero and negative counts are valid).
 
     Codes and dates are parsed once, before the shuffle that drops replayed
-    copies, so that shuffle carries parsed numbers instead of raw text. The
+    copies, so that shuffle carries parsed numbers instead of raw text. Copies
+    are equal in every column, so a hash aggregation finds them without a sort. The
     validity filter runs after it: filtering first would make the optimizer
     repeat the parsing inside the filter.
     """
     extra = ["gender", "age", "medical_worker", "loaded_at"]
-    return _valid(_parsed(records, extra).dropDuplicates(LINE_KEY)).select(*FACT_COLUMNS)
+    return _valid(_parsed(records, extra).distinct()).select(*FACT_COLUMNS)
 
 
 def fact_counts(records: DataFrame) -> DataFrame:

@@ -44,19 +44,20 @@ def build_session(master: str | None = None, app_name: str = "regional_metrics",
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and written tables that all executors share.
 
-    Uses the session's checkpoint directory. When none is configured (a local
-    run), a fresh scratch folder is created and registered as the checkpoint
-    directory so that ``DataFrame.checkpoint`` works too.
+    This is the configured ``spark.checkpoint.dir`` itself, so a later session
+    with the same setting finds what an earlier one wrote. When none is set, a
+    local run gets a fresh scratch folder, and a cluster gets an error, because
+    its machines share no folder by default.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,15 +1,17 @@
 """Dose records as a stream of arriving files.
 
-The stream reads new files of the dose folder with the declared schema, drops
-replayed copies of a line (copies share their ``loaded_at``, so a watermark on
-the arrival time bounds the de-duplication state) and hands each micro-batch
-to an idempotent sink. The sink keeps three things current:
+The stream reads new files of the dose folder with the declared schema and hands
+each micro-batch to an idempotent sink. The sink drops lines that an earlier
+batch brought, by looking up their keys among the stored ones with the same
+``loaded_at``, so files may arrive in any order and no state is held between
+batches. It keeps these current:
 
 * ``dose_totals``: n per (day, region_code, dose) over valid lines, regions 1..47.
   A late line adds to its own day, however old; the table is bounded by
   days x regions x doses, so it is rewritten whole on each batch.
 * ``coverage``: cumulative doses and coverage per region code 0..47 and dose.
 * ``dose_quarantine``: the rejected lines, appended one folder per epoch.
+* ``dose_lines``: the keys of all lines seen, appended likewise.
 """
 
 from __future__ import annotations
@@ -30,24 +32,12 @@ TOTAL_KEYS = ["day", "region_code", "dose"]
 QUARANTINE_BATCHES = T.StructType([T.StructField("batch_id", T.StringType())])
 
 
-def dose_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1,
-                     replay_delay: str = "7 days") -> DataFrame:
-    """Streaming dose lines from ``source`` (a folder of Parquet files, read in
-    arrival order), with replayed copies of a line dropped.
-
-    Copies of a line share their ``loaded_at``, so they arrive together; the
-    watermark on the arrival time only has to cover files delivered out of
-    order, and ``replay_delay`` bounds how long line keys stay in the state.
-    """
-    raw = (spark.readStream.schema(DOSE_RECORDS_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_trigger)
-           .option("recursiveFileLookup", "true")
-           .parquet(source))
-    arrival = F.col("loaded_at").cast("timestamp")
-    return (raw.withColumn("_arrival", arrival)
-            .withWatermark("_arrival", replay_delay)
-            .dropDuplicatesWithinWatermark(vac.LINE_KEY)
-            .drop("_arrival"))
+def dose_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -> DataFrame:
+    """Streaming dose lines from ``source``, a folder of Parquet files read in arrival order."""
+    return (spark.readStream.schema(DOSE_RECORDS_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true")
+            .parquet(source))
 
 
 def coverage_current(totals: DataFrame, population: DataFrame,
@@ -81,7 +71,7 @@ class DoseStream:
     TABLES = ["dose_totals", "coverage", "quarantine_batches"]
 
     def __init__(self, spark: SparkSession, source: str, store: TableStore, population: DataFrame,
-                 files_per_trigger: int = 1):
+                 files_per_trigger: int = 64):
         self.spark = spark
         self.source = source
         self.store = store
@@ -91,6 +81,9 @@ class DoseStream:
 
     def _apply(self, batch: DataFrame, epoch: int, current: dict | None, run) -> None:
         batch_id = self.store.batch_folder(f"epoch-{epoch:08d}")
+        if current is not None:
+            batch = self._unseen(batch, [r[0] for r in current["quarantine_batches"].collect()])
+        self.store.write_batch("dose_lines", batch_id, batch.select(*vac.LINE_KEY, "loaded_at").distinct())
         self.store.write_batch("dose_quarantine", batch_id, vac.quarantine(batch))
         delta = daily_totals(vac.fact_counts(batch))
         if current is not None:
@@ -102,6 +95,14 @@ class DoseStream:
             quarantined = current["quarantine_batches"].unionByName(quarantined)
         run.write("quarantine_batches", quarantined)
 
+    def _unseen(self, batch: DataFrame, folders: list[str]) -> DataFrame:
+        """Lines whose key no earlier batch brought. Copies share their ``loaded_at``,
+        so only stored keys between the batch's bounds are read."""
+        low, high = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        seen = self.store.read_batches("dose_lines", folders).where(
+            F.col("loaded_at").isNull() | F.col("loaded_at").between(F.lit(low), F.lit(high)))
+        return batch.join(seen.select(*vac.LINE_KEY), vac.LINE_KEY, "left_anti")
+
     def run(self) -> None:
         sink = SnapshotSink(self.spark, self.store, self.TABLES, self._apply)
         run_available(dose_line_stream(self.spark, self.source, self.files_per_trigger), sink, self.checkpoint)

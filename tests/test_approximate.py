@@ -7,7 +7,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from conftest import data_folder
+from table_rows import data_folder
 from regional_metrics.jobs import cases
 
 

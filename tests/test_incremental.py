@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from table_rows import data_folder
 from regional_metrics.jobs import refresh
 from regional_metrics.jobs.vaccination import VaccinationData
 from regional_metrics.operators.rollups import daily_totals
@@ -53,8 +53,9 @@ def test_successive_loads_add_up_to_the_full_fact_table(spark, folder):
     again = loads.load(records, cuts[-1])  # the last batch, loaded again
     assert again.count() == parts[-1].count()
     assert _same(loads.facts(), data.facts)
-    with pytest.raises(ValueError):
-        loads.load(records, cuts[0])  # behind the last completed load
+    behind = loads.load(records, cuts[0])  # every line after the first load, none stored twice
+    assert _same(behind, data.facts.where(F.col("loaded_at") > F.lit(cuts[0])))
+    assert _same(loads.facts(), data.facts) and loads.facts().count() == data.facts.count()
 
 
 def test_coverage_grid_update_equals_full_recompute(spark):

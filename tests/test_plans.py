@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from conftest import data_folder
+from table_rows import data_folder
 from regional_metrics.jobs import cases, census, vaccination
 from regional_metrics.plans import vaccination as vac
 from regional_metrics.sources.tables import Inputs
@@ -52,16 +52,17 @@ def test_totals_scan_reads_only_needed_columns(spark):
     assert cols == {"date", "prefecture", "status", "count", "source_file", "line_no"}
 
 
-def test_line_dedupe_is_one_exchange_on_the_line_key(spark):
+def test_line_dedupe_is_one_exchange_without_a_sort(spark):
     records = Inputs(spark, data_folder("sf0.001")).dose_records
     text = plan_text(vac.dose_facts(records))
     exchanges = re.findall(r"Exchange\n.*\nArguments: hashpartitioning\(([^)]*)\)", text)
     assert len(exchanges) == 1, text
-    assert exchanges[0].startswith("source_file") and "line_no" in exchanges[0]
+    assert "source_file" in exchanges[0] and "line_no" in exchanges[0]
+    assert "SortAggregate" not in text and "Sort\n" not in text
 
 
 def test_case_merge_is_one_hash_aggregation(spark):
-    text = plan_text(cases.ingest_case_releases(spark, data_folder("sf0.001")))
+    text = plan_text(cases.CaseData(spark, data_folder("sf0.001")).merged())
     assert "HashAggregate" in text and "SortAggregate" not in text
     assert "partial_max" in text
 
