@@ -477,7 +477,7 @@ SELECT area_code, min(level) AS level, min(pref_name) AS pref_name, min(muni_nam
   CAST(COALESCE(max(people) FILTER (WHERE sex = '男'), 0) AS BIGINT) AS male,
   CAST(COALESCE(max(people) FILTER (WHERE sex = '女'), 0) AS BIGINT) AS female,
   CAST(COALESCE(max(people) FILTER (WHERE sex = '計'), 0) AS BIGINT) AS both_sexes
-FROM census_long GROUP BY area_code, band_ord, band""")
+FROM census_long GROUP BY area_code, CASE WHEN area_code IS NULL THEN row(pref_name, muni_name) END, band_ord, band""")
 
 POPULATION_PYRAMID = _with(REGION_DIMENSION_CTE + "," + CENSUS_LONG_CTE, """
 SELECT scope, area_code, band_ord, band,
@@ -501,7 +501,7 @@ by_sex AS (
   SELECT area_code, band_ord,
     max(people) FILTER (WHERE sex = '男') AS male, max(people) FILTER (WHERE sex = '女') AS female,
     max(people) FILTER (WHERE sex = '計') AS both_sexes
-  FROM census_long GROUP BY area_code, band_ord
+  FROM census_long GROUP BY area_code, CASE WHEN area_code IS NULL THEN row(pref_name, muni_name) END, band_ord
 )""", f"""
 SELECT 'row_total' AS "check", area_code, sex, CAST(NULL AS INTEGER) AS band_ord, total AS actual,
   CAST({" + ".join(f"COALESCE({c}, 0)" for c in CENSUS_BANDS)} AS BIGINT) AS expected
