@@ -5,8 +5,10 @@ second one, shifted by one place for each coordinate, gives all minima. Equal
 bands of coordinates propose pairs, which full shingle sets confirm.
 
 Documents with equal sets count as one from the start. Within a band, members
-are compared with a few hubs and never all with each other; a second pass looks
-only at members that the first has left apart.
+are first compared with one hub. Bands whose members are still in different
+components get further hubs, more each time, until every two members are in one
+component or have been compared. So no proposed link is lost, and large groups
+of copies never compare all their members.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from .text import batches, text_function
 SHINGLE = 5
 #: 28 bands of 5 coordinates miss a pair at a similarity of 0.8 once in 60,000 times.
 BANDS, ROWS = 28, 5
+#: Hubs of a band in the first round after the single one.
+HUBS = 4
 
 _LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
@@ -122,12 +126,11 @@ def _confirm(percent: int):
     return F.arrow_udf(similar, returnType="boolean")
 
 
-def _pairs(bands: DataFrame, hubs: list) -> DataFrame:
-    """Each member of a band with the band's hubs, once per pair; members with the hub's ``side`` are left out."""
-    group = bands.groupBy("band").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.count("*").alias("n")).where("n > 1")
-    met = bands.join(group.drop("n"), "band").select("doc_id", "side", F.explode("hubs").alias("hub"))
-    return (met.where((F.col("hub.side") != F.col("side")))
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
+def _pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each member of a band with the band's hubs on another side, once per pair."""
+    hubs = hubs.select("band", F.col("doc_id").alias("other"), F.col("side").alias("other_side"))
+    return (members.join(hubs, "band").where("side <> other_side")
+            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,17 +159,24 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = 80, id_col:
         right = involved.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         return pairs.join(left, "a").join(right, "b").where(_confirm(percent)(F.col("left"), F.col("right"))).select("a", "b")
 
-    member = lambda which: F.struct(which.alias("doc_id"), which.alias("side"))
-    first = stored(confirmed(_pairs(bands.withColumn("side", F.col("doc_id")), [member(F.min("doc_id"))])), "links")
-    joined = connected_components(first)
-    sided = bands.join(joined, "doc_id", "left").select(
-        "doc_id", "band", F.coalesce("component_id", "doc_id").alias("side"))
-    by = lambda order: F.struct(F.min_by("doc_id", order).alias("doc_id"), F.min_by("side", order).alias("side"))
-    hubs = [by(F.col("doc_id")), by(-F.col("doc_id")), by(F.xxhash64("doc_id")), by(-F.xxhash64("doc_id"))]
-    second = confirmed(_pairs(sided, hubs))
-    links = connected_components(first.union(second))
-
-    groups = (sets.join(links, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
+    firsts = bands.groupBy("band").agg(F.min("doc_id").alias("doc_id")).withColumn("side", F.col("doc_id"))
+    links = stored(confirmed(_pairs(bands.withColumn("side", F.col("doc_id")), firsts)), "links")
+    components, hubs = connected_components(links), HUBS
+    while True:
+        sided = bands.join(components, "doc_id", "left").select("doc_id", "band", F.coalesce("component_id", "doc_id").alias("side"))
+        apart = (sided.groupBy("band").agg(F.count("*").alias("n"), F.min("side").alias("low"), F.max("side").alias("high"))
+                 .where("low <> high").select("band", F.greatest(F.lit(1), F.floor(F.col("n") / hubs)).alias("every")))
+        chosen = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("every")) == 0
+        sided = stored(sided.join(apart, "band").select("doc_id", "band", "side", chosen.alias("hub")), "apart")
+        if sided.isEmpty():
+            break
+        found = stored(confirmed(_pairs(sided, sided.where("hub"))), "links")
+        bands, hubs = sided.where("NOT hub").select("doc_id", "band"), 4 * hubs
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
+
+    groups = (sets.join(components, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
     return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))

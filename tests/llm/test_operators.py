@@ -109,6 +109,18 @@ def test_near_copies_in_a_large_group(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == plain_components(rows, 4, 80)
 
 
+def test_near_copies_among_many_that_differ(spark):
+    """Pairs are found although 80 pairs share a long passage, and with it their bands, without being similar."""
+    shared, rows = prose(12, 200), []
+    for i in range(80):
+        own = prose(200 + i, 30)
+        rows += [(i * 37 % 80, f"{shared} {own}"), (100 + i * 53 % 80, f"{shared} {own} end{i}")]
+    want = plain_components(rows, 4, 80)
+    assert len({label for _, label in want.values()}) == 80
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), size=4)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == want
+
+
 def plain_repeats(rows, size=50):
     first = {}
     for i, text in sorted(rows, key=lambda r: r[0]):
