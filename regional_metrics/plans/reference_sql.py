@@ -559,7 +559,87 @@ FROM (SELECT DISTINCT name FROM (
 LEFT JOIN dim d ON d.region_name = n.name""")
 
 
+COVERAGE_GAP_TO_NATION = _with(SERIES_CTE + """,
+nation AS (SELECT day, dose, pct FROM series WHERE region_code = 0),
+nation_days AS (
+  SELECT a.day, a.dose, a.pct, min(b.day) AS nation_day
+  FROM nation a LEFT JOIN nation b ON a.dose = b.dose AND b.pct >= a.pct GROUP BY a.day, a.dose, a.pct
+),
+levels AS (SELECT DISTINCT dose, pct FROM nation),
+region_days AS (
+  SELECT s.region_code, l.dose, l.pct, min(s.day) AS region_day
+  FROM levels l JOIN series s ON s.dose = l.dose AND s.pct >= l.pct GROUP BY s.region_code, l.dose, l.pct
+)""", """
+SELECT n.day, CAST(r.code AS INTEGER) AS region_code, n.dose, n.pct AS nation_pct, n.nation_day, d.region_day,
+  CAST(d.region_day - n.nation_day AS INTEGER) AS lag_days
+FROM nation_days n CROSS JOIN range(1, 48) r(code)
+LEFT JOIN region_days d ON d.region_code = r.code AND d.dose = n.dose AND d.pct = n.pct""")
+
+WEEKLY_CASES_AND_COVERAGE = _with(SERIES_CTE + "," + CASE_CELLS_CTE + """,
+weeks AS (SELECT DISTINCT CAST(date_trunc('week', day) AS DATE) AS week_start FROM merged),
+last_days AS (
+  SELECT week_start, (SELECT max(day) FROM series WHERE day <= week_start + 6) AS day FROM weeks
+),
+weekly AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, region_code, CAST(sum(cases) AS BIGINT) AS cases
+  FROM merged JOIN dim USING (region_key) GROUP BY ALL
+)""", """
+SELECT l.week_start, CAST(r.code AS INTEGER) AS region_code, any_value(w.cases) AS cases,
+  any_value(CASE WHEN p.population <> 0 THEN w.cases / CAST(p.population AS DOUBLE) * 100000 END) AS cases_per_100k,
+  max(s.pct) FILTER (WHERE s.dose = 1) AS pct_1, max(s.pct) FILTER (WHERE s.dose = 2) AS pct_2,
+  max(s.pct) FILTER (WHERE s.dose = 3) AS pct_3
+FROM last_days l CROSS JOIN range(0, 48) r(code)
+LEFT JOIN weekly w ON w.week_start = l.week_start AND w.region_code = r.code
+LEFT JOIN popc p ON p.region_code = r.code
+LEFT JOIN series s ON s.day = l.day AND s.region_code = r.code
+GROUP BY l.week_start, r.code""")
+
+MUNICIPAL_CTE = CENSUS_LONG_CTE + """,
+areas AS (
+  SELECT area_code, pref_name, muni_name, band_ord, band, people FROM census_long
+  WHERE level = 'municipality' AND sex = '計' AND area_code IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY area_code ORDER BY sheet_row) = 1
+),
+counted AS (
+  SELECT area_code, status AS dose, age_band, "count" AS n FROM municipal_dose_records
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
+    AND status >= 1 AND "count" IS NOT NULL AND area_code IN (SELECT area_code FROM areas)
+),
+municipal AS (
+  SELECT a.area_code, a.pref_name, a.muni_name, d.dose, a.band_ord, CAST(COALESCE(sum(c.n), 0) AS BIGINT) AS doses, a.people
+  FROM areas a CROSS JOIN (SELECT DISTINCT dose FROM counted) d
+  LEFT JOIN counted c ON c.area_code = a.area_code AND c.dose = d.dose AND c.age_band = a.band
+  GROUP BY ALL
+  UNION ALL
+  SELECT a.area_code, a.pref_name, a.muni_name, c.dose, NULL, CAST(sum(c.n) AS BIGINT), NULL
+  FROM counted c JOIN areas a ON a.area_code = c.area_code AND a.band_ord = 0
+  WHERE c.age_band IS NULL OR c.age_band NOT IN (SELECT band FROM areas)
+  GROUP BY ALL
+)"""
+
+MUNICIPAL_COVERAGE = _with(MUNICIPAL_CTE, """
+SELECT *, CASE WHEN people <> 0 THEN doses / CAST(people AS DOUBLE) * 100 END AS pct FROM municipal""")
+
+AGE_STANDARDISED_COVERAGE = _with(MUNICIPAL_CTE + """,
+given AS (SELECT pref_name, dose, band_ord, sum(doses) AS doses FROM municipal GROUP BY ALL),
+bands AS (
+  SELECT r.pref_name, d.dose, COALESCE(g.doses, 0) AS doses, r.people, n.people AS nation
+  FROM census_long r CROSS JOIN (SELECT DISTINCT dose FROM municipal) d
+  LEFT JOIN given g ON g.pref_name = r.pref_name AND g.dose = d.dose AND g.band_ord = r.band_ord
+  LEFT JOIN census_long n ON n.level = 'nation' AND n.sex = '計' AND n.band_ord = r.band_ord
+  WHERE r.level = 'prefecture' AND r.sex = '計'
+)""", """
+SELECT pref_name, dose,
+  CAST(sum(doses) FILTER (WHERE people <> 0) AS DOUBLE) / sum(people) FILTER (WHERE people <> 0) * 100 AS pct,
+  sum(CAST(doses AS DOUBLE) / people * nation) FILTER (WHERE people <> 0)
+    / sum(nation) FILTER (WHERE people <> 0) * 100 AS standardised_pct
+FROM bands GROUP BY pref_name, dose""")
+
 STATEMENTS = {
+    "coverage_gap_to_nation": COVERAGE_GAP_TO_NATION,
+    "weekly_cases_and_coverage": WEEKLY_CASES_AND_COVERAGE,
+    "municipal_coverage": MUNICIPAL_COVERAGE,
+    "age_standardised_coverage": AGE_STANDARDISED_COVERAGE,
     "coverage_by_age_group": COVERAGE_BY_AGE_GROUP,
     "dose_mix_by_sex": DOSE_MIX_BY_SEX,
     "region_dose_lag": REGION_DOSE_LAG,

@@ -25,6 +25,15 @@ DOSE_RECORDS_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+MUNICIPAL_DOSE_RECORDS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("area_code", T.StringType()),
+    T.StructField("age_band", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("count", T.LongType()),
+])
+
 REGIONS_SCHEMA = T.StructType([
     T.StructField("region_name", T.StringType()),
     T.StructField("region_key", T.StringType()),
@@ -57,6 +66,7 @@ CENSUS_SHEET_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "dose_records": DOSE_RECORDS_SCHEMA,
+    "municipal_dose_records": MUNICIPAL_DOSE_RECORDS_SCHEMA,
     "regions": REGIONS_SCHEMA,
     "population_sheet": POPULATION_SHEET_SCHEMA,
     "census_sheet": CENSUS_SHEET_SCHEMA,

@@ -7,7 +7,7 @@ import math
 import os
 from decimal import Decimal
 
-TABLES = ["dose_records", "regions", "population_sheet", "census_sheet", "case_releases"]
+TABLES = ["dose_records", "municipal_dose_records", "regions", "population_sheet", "census_sheet", "case_releases"]
 
 
 def data_folder(name: str) -> str:
