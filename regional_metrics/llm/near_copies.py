@@ -27,7 +27,7 @@ SHINGLE = 5
 #: 28 bands of 5 coordinates miss a pair at a similarity of 0.8 once in 60,000 times.
 BANDS, ROWS = 28, 5
 #: Hubs of a band in the first round after the single one.
-HUBS = 4
+HUBS = 32
 
 _LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
@@ -171,7 +171,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = 80, id_col:
         if sided.isEmpty():
             break
         found = stored(confirmed(_pairs(sided, sided.where("hub"))), "links")
-        bands, hubs = sided.where("NOT hub").select("doc_id", "band"), 4 * hubs
+        bands, hubs = sided.where("NOT hub").select("doc_id", "band"), HUBS * hubs
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
