@@ -7,8 +7,9 @@ bands of coordinates propose pairs, which full shingle sets confirm.
 Documents with equal sets count as one from the start. Within a band, members
 are first compared with one hub. Bands whose members are still in different
 components get further hubs, more each time, until every two members are in one
-component or have been compared. So no proposed link is lost, and large groups
-of copies never compare all their members.
+component or have been compared. So no proposed link is lost. Members of one
+component are not compared again, but texts that share a band without being
+similar all are, and their number of pairs grows with its square.
 """
 
 from __future__ import annotations
