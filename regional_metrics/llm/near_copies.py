@@ -4,12 +4,15 @@ Signatures are circulant: one permutation spreads a document's shingles, a
 second one, shifted by one place for each coordinate, gives all minima. Equal
 bands of coordinates propose pairs, which full shingle sets confirm.
 
-Documents with equal sets count as one from the start. Within a band, members
-are first compared with one hub. Bands whose members are still in different
-components get further hubs, more each time, until every two members are in one
-component or have been compared. So no proposed link is lost. Members of one
-component are not compared again, but texts that share a band without being
-similar all are, and their number of pairs grows with its square.
+Documents with equal sets count as one from the start. Members of a band are
+first compared with the one whose shingles are most common among the others,
+then, where a band's members are still in different components, with more and
+more of them, until every two are in one component, compared or ruled out.
+
+A pair is ruled out when it can't reach the similarity: a shingle that only one
+component has is in no intersection between two, which bounds the intersection
+by what is left. So texts that share a passage and differ in the rest aren't
+compared, however many they are, and no link is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from .text import batches, text_function
 SHINGLE = 5
 #: 28 bands of 5 coordinates miss a pair at a similarity of 0.8 once in 60,000 times.
 BANDS, ROWS = 28, 5
-#: Hubs of a band in the first round after the single one.
+#: Hubs of a band in the second round; the first has one, each later one 32 times as many.
 HUBS = 32
 
 _LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
@@ -115,23 +118,53 @@ def _signed(texts, size):
 
 
 def _confirm(percent: int):
-    """Whether 100 * intersection >= ``percent`` * union, for sorted hash sets side by side."""
+    """Whether 100 * intersection >= ``percent`` * union, for shingle sets side by side."""
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        def one(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        def one(a: np.ndarray, b: np.ndarray) -> bool:
             common = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * common >= percent * (len(a) + len(b) - common)
-        return pa.array([one(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.bool_())
+        return pa.array([one(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(left, right)], pa.bool_())
 
     return F.arrow_udf(similar, returnType="boolean")
 
 
-def _pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Each member of a band with the band's hubs on another side, once per pair."""
-    hubs = hubs.select("band", F.col("doc_id").alias("other"), F.col("side").alias("other_side"))
-    return (members.join(hubs, "band").where("side <> other_side")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+def _bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each member ``doc_id, side, size, common, reach``: no set larger than ``reach`` on another side is similar.
+
+    ``common`` is the number of shingles that may occur on other sides. Shingles of
+    one side are told for the first and the last id that have them, which covers
+    single texts and pairs; for others the bound is wider than it could be. So it
+    is for ids with several texts.
+    """
+    sides = members.select("doc_id", "side").distinct()
+    shingles = sets.join(sides, "doc_id").select("doc_id", "side", F.explode("shingles").alias("shingle"))
+    own = (shingles.groupBy("shingle").agg(F.min("side").alias("low"), F.max("side").alias("high"),
+                                           F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+           .where("low = high").select(F.explode(F.array_distinct(F.array("first", "last"))).alias("doc_id"))
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    sizes = sets.groupBy("doc_id").agg(F.min("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("texts"))
+    common = F.col("largest") - F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0)
+    return (sides.join(sizes, "doc_id").join(own, "doc_id", "left").select("doc_id", "side", "size", common.alias("common"))
+            .withColumn("reach", F.floor(((100 + percent) * F.col("common") - percent * F.col("size")) / percent)))
+
+
+def _candidates(members: DataFrame, bounds: DataFrame, percent: int, hubs: int) -> DataFrame:
+    """Members of bands that may be similar to one on another side, with the ``hub`` flag of those to compare with."""
+    able = members.select("doc_id", "band").join(bounds.where(100 * F.col("reach") >= percent * F.col("size")), "doc_id")
+    spans = (able.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("side").alias("low"), F.max("side").alias("high"), F.min("size").alias("smallest"),
+        F.max("reach").alias("widest"), F.max_by("doc_id", F.col("common") / F.col("size")).alias("middle")).where("low <> high"))
+    further = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.greatest(F.lit(1), F.floor(F.col("n") / hubs))) == 0 if hubs > 1 else F.lit(False)
+    return (able.join(spans, "band").where("reach >= smallest AND size <= widest")
+            .select("doc_id", "band", "side", "size", "reach", ((F.col("doc_id") == F.col("middle")) | further).alias("hub")))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each member of a band with the band's hubs on another side that it may be similar to, once per pair."""
+    hubs = members.where("hub").select("band", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "side", "size", "reach")])
+    return (members.join(hubs, "band").where("side <> other_side AND size <= other_reach AND other_size <= reach")
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,35 +182,32 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = 80, id_col:
     sets = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key", "bands").agg(F.min("doc_id").alias("doc_id"))
     bands = sets.select("doc_id", F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    bands = stored(bands.join(crowded, "band"), "bands")
+    members = stored(bands.join(crowded, "band").withColumn("side", F.col("doc_id")), "bands")
 
-    to_set = text_function({"s": "binary"}, lambda texts: ((s.tobytes(),) for b in batches(texts, 1 << 19) for s in shingle_sets(b, size)))
-    involved = stored(rows.join(bands.select("doc_id").distinct(), "doc_id", "left_semi")
-                      .select("doc_id", to_set(F.col("text"))["s"].alias("shingles")), "shingles")
+    to_set = text_function({"s": "array<long>"}, lambda texts: ((s.view(np.int64),) for b in batches(texts, 1 << 19) for s in shingle_sets(b, size)))
+    involved = stored(rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                      .select("doc_id", to_set(F.col("text"))["s"].alias("shingles")).withColumn("size", F.size("shingles")), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = involved.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
         right = involved.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         return pairs.join(left, "a").join(right, "b").where(_confirm(percent)(F.col("left"), F.col("right"))).select("a", "b")
 
-    firsts = bands.groupBy("band").agg(F.min("doc_id").alias("doc_id")).withColumn("side", F.col("doc_id"))
-    links = stored(confirmed(_pairs(bands.withColumn("side", F.col("doc_id")), firsts)), "links")
-    components, hubs = connected_components(links), HUBS
-    while True:
-        sided = bands.join(components, "doc_id", "left").select("doc_id", "band", F.coalesce("component_id", "doc_id").alias("side"))
-        apart = (sided.groupBy("band").agg(F.count("*").alias("n"), F.min("side").alias("low"), F.max("side").alias("high"))
-                 .where("low <> high").select("band", F.greatest(F.lit(1), F.floor(F.col("n") / hubs)).alias("every")))
-        chosen = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("every")) == 0
-        sided = stored(sided.join(apart, "band").select("doc_id", "band", "side", chosen.alias("hub")), "apart")
-        if sided.isEmpty():
-            break
-        found = stored(confirmed(_pairs(sided, sided.where("hub"))), "links")
-        bands, hubs = sided.where("NOT hub").select("doc_id", "band"), HUBS * hubs
-        if not found.isEmpty():
-            links = links.union(found)
+    links, components, hubs = None, None, 1
+    while not members.isEmpty():
+        candidates = stored(_candidates(members, _bounds(members, involved, percent), percent, hubs), "candidates")
+        found = stored(confirmed(_pairs(candidates)), "links")
+        if components is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
             components = connected_components(links)
-
-    groups = (sets.join(components, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
+        sided = (candidates.where("NOT hub").select("doc_id", "band").join(components, "doc_id", "left")
+                 .select("doc_id", "band", F.coalesce("component_id", "doc_id").alias("side")))
+        apart = sided.groupBy("band").agg(F.min("side").alias("low"), F.max("side").alias("high")).where("low <> high")
+        members, hubs = stored(sided.join(apart.select("band"), "band"), "bands"), HUBS * hubs
+
+    groups = sets.select("set_key", F.col("doc_id").alias("component_id"))
+    if components is not None:
+        groups = sets.join(components, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
