@@ -9,10 +9,11 @@ first compared with the one whose shingles are most common among the others,
 then, where a band's members are still in different components, with more and
 more of them, until every two are in one component, compared or ruled out.
 
-A pair is ruled out when it can't reach the similarity: a shingle that only one
-component has is in no intersection between two, which bounds the intersection
-by what is left. So texts that share a passage and differ in the rest aren't
-compared, however many they are, and no link is lost.
+A pair is ruled out when it can't reach the similarity: two texts that have no
+rare shingle in common share at most what either has left without its rare ones.
+Pairs that do have one are found through it. So texts that share a passage and
+differ in the rest, and distant members of a large group, are compared with few
+others, and no link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SHINGLE = 5
 BANDS, ROWS = 28, 5
 #: Hubs of a band in the second round; the first has one, each later one 32 times as many.
 HUBS = 32
+#: A shingle of at most so many texts is rare.
+RARE = 16
 
 _LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
@@ -129,26 +132,45 @@ def _confirm(percent: int):
     return F.arrow_udf(similar, returnType="boolean")
 
 
-def _bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each member ``doc_id, side, size, common, reach``: no set larger than ``reach`` on another side is similar.
+def _rare_shingles(shingles: DataFrame, most: int) -> DataFrame:
+    """The ids (``docs``) of each shingle that at most ``most`` of the texts have.
 
-    ``common`` is the number of shingles that may occur on other sides. Shingles of
-    one side are told for the first and the last id that have them, which covers
-    single texts and pairs; for others the bound is wider than it could be. So it
-    is for ids with several texts.
+    Ids are first reduced to two for each of 64 slots, so that frequent shingles
+    gather no long lists. Where three share a slot, the shingle isn't told as rare.
     """
-    sides = members.select("doc_id", "side").distinct()
-    shingles = sets.join(sides, "doc_id").select("doc_id", "side", F.explode("shingles").alias("shingle"))
-    own = (shingles.groupBy("shingle").agg(F.min("side").alias("low"), F.max("side").alias("high"),
-                                           F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-           .where("low = high").select(F.explode(F.array_distinct(F.array("first", "last"))).alias("doc_id"))
-           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    if most == 1:
+        return shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("one")).where("n = 1").select(F.array("one").alias("docs"))
+    slots = shingles.groupBy("shingle", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("slot")).agg(
+        F.count("*").alias("n"), F.array(F.min("doc_id"), F.max("doc_id")).alias("ends"))
+    return (slots.groupBy("shingle").agg(F.sum("n").alias("n"), F.max("n").alias("fullest"), F.collect_list("ends").alias("ends"))
+            .where(F.col("n").between(1, most) & (F.col("fullest") <= 2)).select(F.array_distinct(F.flatten("ends")).alias("docs")))
+
+
+def _bounds(members: DataFrame, sets: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """For each member ``doc_id, side, size, common, reach``.
+
+    ``common`` is the number of shingles that aren't rare. No set larger than
+    ``reach`` is similar without a rare shingle in common. Ids with several texts
+    count all their shingles as common.
+    """
+    own = rare.select(F.explode("docs").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("own"))
     sizes = sets.groupBy("doc_id").agg(F.min("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("texts"))
     common = F.col("largest") - F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0)
-    return (sides.join(sizes, "doc_id").join(own, "doc_id", "left").select("doc_id", "side", "size", common.alias("common"))
+    return (members.select("doc_id", "side").distinct().join(sizes, "doc_id").join(own, "doc_id", "left")
+            .select("doc_id", "side", "size", common.alias("common"))
             .withColumn("reach", F.floor(((100 + percent) * F.col("common") - percent * F.col("size")) / percent)))
 
 
+def _rare_pairs(rare: DataFrame, bounds: DataFrame, percent: int) -> DataFrame:
+    """Pairs on different sides with rare shingles in common, enough of them to be similar."""
+    pairs = (rare.where(F.size("docs") > 1).select("docs", F.explode("docs").alias("a")).select("a", F.explode("docs").alias("b"))
+             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared")))
+    for end in "ab":
+        pairs = pairs.join(bounds.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("side", "size", "common")]), end)
+    intersection = F.col("shared") + F.least("a_common", "b_common")
+    return pairs.where((F.col("a_side") != F.col("b_side")) & ((100 + percent) * intersection >= percent * (F.col("a_size") + F.col("b_size")))).select("a", "b")
+
+
 def _candidates(members: DataFrame, bounds: DataFrame, percent: int, hubs: int) -> DataFrame:
     """Members of bands that may be similar to one on another side, with the ``hub`` flag of those to compare with."""
     able = members.select("doc_id", "band").join(bounds.where(100 * F.col("reach") >= percent * F.col("size")), "doc_id")
@@ -195,8 +217,14 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = 80, id_col:
 
     links, components, hubs = None, None, 1
     while not members.isEmpty():
-        candidates = stored(_candidates(members, _bounds(members, involved, percent), percent, hubs), "candidates")
-        found = stored(confirmed(_pairs(candidates)), "links")
+        shingles = involved.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+        rare = stored(_rare_shingles(shingles, 1 if hubs == 1 else RARE), "rare")
+        bounds = stored(_bounds(members, involved, rare, percent), "bounds")
+        candidates = stored(_candidates(members, bounds, percent, hubs), "candidates")
+        pairs = _pairs(candidates)
+        if hubs > 1:
+            pairs = pairs.union(_rare_pairs(rare, bounds, percent)).distinct()
+        found = stored(confirmed(pairs), "links")
         if components is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)

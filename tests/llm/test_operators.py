@@ -109,6 +109,22 @@ def test_near_copies_in_a_large_group(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == plain_components(rows, 4, 80)
 
 
+def test_near_copies_at_the_edge_of_a_group(spark):
+    """Copies with few to many changes: some are similar to one another only, or to a few others, or to none."""
+    base, rng, rows = prose(13, 150).split(), random.Random(13), []
+    for i in range(200):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 12)):
+            words[at] = rng.choice(["", f"other{i}", "same"])
+        rows.append((i, " ".join(words)))
+        if i % 20 == 0:
+            rows.append((1000 + i, " ".join(words[:-1])))
+    want = plain_components(rows, 4, 80)
+    assert 1 < len({label for _, label in want.values()}) < 200
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), size=4)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == want
+
+
 def test_near_copies_among_many_that_differ(spark):
     """Pairs are found although 80 pairs share a long passage, and with it their bands, without being similar."""
     shared, rows = prose(12, 200), []
