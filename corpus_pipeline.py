@@ -16,13 +16,6 @@ from regional_metrics.llm.components import stored
 from regional_metrics.llm.jobs import BATCH_TOKENS
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One document for each id in ``kept``; of rows that repeat an id, the longest text."""
-    rows = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
-    first = Window.partitionBy("doc_id").orderBy(F.length("text").desc())
-    return rows.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that no language model accepts."""
     model = language.fit_languages(docs)
@@ -31,12 +24,23 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
-    return _only(docs, exact_copies.exact_copies(docs).where("kept"))
+    # Ids may be missing or repeated, so rows are found again by id and content together.
+    digest = F.sha2(exact_copies.content_of(F.col("text")), 256)
+    longest = Window.partitionBy("_key").orderBy(F.length("text").desc())
+    rows = (docs.withColumn("_key", F.concat_ws(":", "doc_id", digest))
+            .withColumn("_nth", F.row_number().over(longest)).where("_nth = 1"))
+    kept = exact_copies.exact_copies(docs).where("kept").select(F.concat_ws(":", "doc_id", "text_sha256").alias("_key"))
+    return rows.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _only(docs, near_copies.near_copies(docs).where("kept"))
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
+    # Ids may be missing or repeated, so rows are compared under numbers of their own, stored to stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_copies.near_copies(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ full, not only by digest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import WORD_SPACE
@@ -27,6 +27,11 @@ def _number(value: str) -> F.Column:
     return F.lit(value).cast(RANK)
 
 
+def content_of(text: Column) -> Column:
+    """What texts are compared by: the text without white space, null as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), WORD_SPACE, "")
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 16) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -40,7 +45,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     doc_id = F.col(id_col).cast("long")
     below = F.coalesce(_number(ID_TOP) - doc_id.cast(RANK), _number("0"))
-    rows = docs.select(doc_id.alias("doc_id"), F.translate(text, WORD_SPACE, "").alias("content"),
+    rows = docs.select(doc_id.alias("doc_id"), content_of(F.col(text_col)).alias("content"),
                        (F.length(text).cast("decimal(10,0)") * _number(ID_SPAN) + below).cast(RANK).alias("rank"))
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))
     large = (rows.groupBy("text_sha256").count().where("count > 1").orderBy(F.desc("count"), "text_sha256").limit(SALTED)
