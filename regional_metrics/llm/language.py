@@ -175,13 +175,14 @@ def language_of(model: LanguageModel):
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  docs_per_language: int = 300, held_back: int = 100, accept: float = 0.999,
-                  slack: float = 0.75) -> LanguageModel:
+                  docs_per_language: int = 300, held_back: int = 100, accept: float = 0.95,
+                  slack: float = 0.9) -> LanguageModel:
     """Fit on at most ``docs_per_language`` whole texts of each language.
 
     The sample is drawn by a hash of the id. ``held_back`` further texts of each
     language set the cost at which texts are rejected: ``slack`` nats per
-    character above the ``accept`` quantile of theirs. Rows without a label or
+    character above the ``accept`` quantile of theirs, which a few odd or wrongly
+    labelled texts don't move. Rows without a label or
     text are left out; without any other the model knows no language.
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))

@@ -320,3 +320,15 @@ def test_languages_on_held_out_documents(spark, docs, empty):
     assert len(found) == len(odd_texts()) and all((r["lang_pred"] == "und") == (r["doc_id"] in none) for r in found)
     nothing = language.fit_languages(empty.withColumn("lang", F.lit("x")))
     assert {r["lang_pred"] for r in language.identify_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_odd_labelled_texts_do_not_open_the_limit(spark):
+    """A language that the model never saw is rejected although a few labelled texts are garbled."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    # Garbled on purpose: every 40th text gets other letters.
+    garbled = F.translate(F.lower("text"), "etaoinshrdlu", "xqzjkvwpybgf")
+    labelled = docs.where("lang <> 'de'").withColumn("text", F.when(F.crc32(F.col("doc_id").cast("string")) % 40 == 0, garbled).otherwise(F.col("text")))
+    model = language.fit_languages(labelled, docs_per_language=50, held_back=45)
+    found = docs.select("lang", language.language_of(model)(F.col("text"))["accepted"].alias("accepted"))
+    share = {r["german"]: r["share"] for r in found.groupBy((F.col("lang") == "de").alias("german")).agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert share[True] <= 0.02 and share[False] >= 0.98
