@@ -65,8 +65,9 @@ def merge_releases(cells: DataFrame, up_to=None) -> DataFrame:
 
 
 def rejected_rows(releases: DataFrame) -> DataFrame:
-    """Rows of the releases whose Date text parses in neither accepted form."""
-    return (releases.where(parse_day(CASE_DAY_COLUMN).isNull())
+    """Rows that the case table leaves out: the Date text parses in neither
+    accepted form, or the file name has no release day."""
+    return (releases.where(parse_day(CASE_DAY_COLUMN).isNull() | release_date().isNull())
             .select(CASE_FILE_COLUMN, F.col(CASE_DAY_COLUMN).alias("raw_date")))
 
 

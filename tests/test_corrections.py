@@ -84,3 +84,9 @@ def test_a_grid_starts_from_a_single_load(spark):
 
 def test_the_shared_folder_is_the_configured_one(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_rows_of_undated_releases_are_rejected(spark):
+    rows = [("cases_20230501.csv", "2023/5/1"), ("cases_20230501.csv", "no day"), ("cases.csv", "2023/5/1")]
+    releases = spark.createDataFrame(rows, [cs.CASE_FILE_COLUMN, cs.CASE_DAY_COLUMN])
+    assert sorted(map(tuple, cs.rejected_rows(releases).collect())) == sorted(rows[1:])
