@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact_copies, fingerprints, language, near_copies, packing, personal_data, repeats
+from . import benchmark_text, chat, exact_copies, fingerprints, language, near_copies, packing, personal_data, repeats, vector_codes
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -86,3 +86,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cost", "accepted")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and a digest of the items' ids."""
+    found = benchmark_text.find_benchmark_text(_documents(spark, folder), _table(spark, folder, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual their links are."""
+    from .alignment import align_tokenizers
+    return align_tokenizers(_documents(spark, folder), _tokenizer(tokenizers, BYTE_VOCABULARY), _tokenizer(tokenizers, PIECE_MODEL),
+                            with_groups=False)
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as four bytes, with the error of that and the digest of the codebooks."""
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    digest = F.lit(books.digest() if books else "")
+    return vector_codes.encode_vectors(vectors, books).withColumn("codebooks_sha256", digest)
