@@ -5,9 +5,8 @@ the shorter list of ends drives an exponential, then binary search into the long
 and the ranks of common ends give each group's range of tokens.
 
 Texts are cut into units that no token of either tokenizer crosses, and what is known of
-a unit is remembered. Link counts are gathered per chunk of documents before they are
-shuffled, and go back to the chunk, not to each document: a chunk holds few different links
-for its size.
+a unit is remembered. The counts of links go back to chunks of documents, not to each document:
+a chunk holds few different links for its size.
 """
 
 from __future__ import annotations
@@ -22,25 +21,30 @@ from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import to_arrow_type
 
 from .components import stored
-from .pieces import SPACE, piece_codec
-from .text import Memo, ship_package
+from .pieces import LATIN, SPACE, piece_codec
+from .text import ship_package
 from .token_counts import byte_letters
 
-#: White space and what follows it, up to the next space or line feed after other signs.
-UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-#: How many units a worker remembers, and the longest of them.
-UNITS_KEPT, UNIT_LENGTH = 200_000, 100
+#: Units, each with the white space before it: Latin letters, signs, or all up to the next space or line feed.
+UNIT = re.compile(rf"\s*[{LATIN}]+(?![^\W\d_])|\s*[^\w\s]*[^\w\s'](?=[{LATIN} \n]|$)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: A worker remembers units of so many characters, about 100 bytes each.
+CHARS_KEPT = 2_000_000
+#: How a byte-level vocabulary cuts words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A link's key is the first tokenizer's id times this, plus the second's id.
 FIRST = 1 << 32
-#: What is said of each document.
-NUMBERS, TEXTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"), ("groups_sha256", "groups")
+#: In groups of fewer pairs, counting equal ids first isn't worth it.
+FEW = 64
 
 
 def gallop(ends: list[int], value: int, start: int) -> int:
@@ -56,12 +60,12 @@ def aligned_groups(first_ends: list[int], second_ends: list[int]) -> Iterator[tu
     swapped = len(first_ends) > len(second_ends)
     short, long = (second_ends, first_ends) if swapped else (first_ends, second_ends)
     at, done_short, done_long = 0, 0, 0
-    for rank, end in enumerate(short):
-        at = gallop(long, end, at)
-        if at < len(long) and long[at] == end:
-            ranges = (done_short, rank + 1), (done_long, at + 1)
-            yield (*ranges[swapped], *ranges[not swapped])
-            done_short, done_long = rank + 1, at + 1
+    for rank, end in enumerate(short, 1):
+        if long[at] < end:
+            at = gallop(long, end, at)
+        if long[at] == end:
+            yield (done_long, at + 1, done_short, rank) if swapped else (done_short, rank, done_long, at + 1)
+            done_short, done_long = rank, at + 1
 
 
 class Aligned(NamedTuple):
@@ -74,51 +78,72 @@ class Aligned(NamedTuple):
     links: dict[int, int]
 
 
+def byte_vocabulary(file: str) -> tiktoken.Encoding:
+    """A byte-level vocabulary whose tokens are numbered in the order of their merges; special strings are plain text."""
+    with open(file, encoding="utf-8") as f:
+        described = json.load(f)
+    before, vocabulary, letters = described["pre_tokenizer"] or {}, described["model"]["vocab"], byte_letters()
+    made = [vocabulary["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in described["model"]["merges"]]
+    if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or described["normalizer"] or made != sorted(made):
+        raise ValueError(f"{file} isn't a plain byte-level vocabulary in merge order")
+    special = {token["content"] for token in described["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(file, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 class Aligner:
     """Aligns a byte-level vocabulary with a merge-type piece model that puts a space in front of texts."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        with open(byte_file, encoding="utf-8") as f:
-            described = json.load(f)
-        before = described["pre_tokenizer"] or {}
-        if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or described["normalizer"]:
-            raise ValueError(f"{byte_file} isn't a plain byte-level vocabulary")
-        self.first = Tokenizer.from_file(byte_file)
-        # Their strings in a text are ordinary text.
-        self.first.encode_special_tokens = True
-        letters = byte_letters()
-        self.first_bytes = {i: bytes(letters[c] for c in token) for token, i in described["model"]["vocab"].items() if set(token) <= letters.keys()}
+        self.first = byte_vocabulary(byte_file)
         codec = piece_codec(piece_file)
         self.second, library = codec.checker, codec.library
         pieces = [library.id_to_piece(i).replace(SPACE, " ") for i in range(library.get_piece_size())]
         if any(re.search(r"\S[ \n]", piece) for piece in pieces):
             raise ValueError(f"{piece_file} has pieces across words")
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.encode() for i, piece in enumerate(pieces)]
-        self.known = Memo(self.align_unit, UNITS_KEPT)
+        self.first_sizes = {i: len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)}
+        self.known: dict[str, Aligned | None] = {}
+        self.lost: set[str] = set()
+        self.chars = 0
 
-    def align_unit(self, unit: str) -> Aligned | None:
+    def align_unit(self, unit: str, a: list[int], b: list[int]) -> Aligned | None:
         """None where the tokens' bytes aren't those of the unit."""
-        a, b = self.first.encode(unit, add_special_tokens=False).ids, self.second.encode(unit)
-        ends, data = [], unit.encode()
-        for ids, parts in ((a, self.first_bytes), (b, self.second_bytes)):
-            tokens = [parts[i] for i in ids]
-            if b"".join(tokens) != data:
-                return None
-            ends.append(list(accumulate(map(len, tokens))))
-        groups, links = [], Counter()
-        for a0, a1, b0, b1 in aligned_groups(*ends):
-            groups.append(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
-            others = Counter(b[b0:b1]).items()
-            for i, n in Counter(a[a0:a1]).items():
-                for j, m in others:
-                    links[i * FIRST + j] += n * m
-        return Aligned(len(a), len(b), len(groups), ";".join(groups), dict(links))
-
-    def units(self, text: str | None) -> list[Aligned]:
-        """The units of a text with a space in front; none if it is null, empty or not given back by the tokens."""
+        second = [self.second_bytes[i] for i in b]
+        if not self.first.decode_bytes(a) == b"".join(second) == unit.encode():
+            return None
+        groups, links = [], {}
+        for a0, a1, b0, b1 in aligned_groups(list(accumulate([self.first_sizes[i] for i in a])), list(accumulate(map(len, second)))):
+            group = a[a0:a1], b[b0:b1]
+            groups.append(group)
+            if (a1 - a0) * (b1 - b0) < FEW:
+                for i in group[0]:
+                    for j in group[1]:
+                        link = i * FIRST + j
+                        links[link] = links.get(link, 0) + 1
+            else:
+                others = Counter(group[1]).items()
+                for i, n in Counter(group[0]).items():
+                    for j, m in others:
+                        links[i * FIRST + j] = links.get(i * FIRST + j, 0) + n * m
+        # From [([1, 2], [3]), ([4], [5])] to 1,2|3;4|5.
+        described = str(groups).replace(" ", "").replace("]),([", ";").replace("],[", "|").strip("[]()")
+        return Aligned(len(a), len(b), len(groups), described, links)
+
+    def units(self, text: str | None) -> list[str]:
+        """The units of a text with a space in front, which are then in ``known``.
+
+        None if the text is null, empty or not given back by the tokens.
+        """
+        if self.chars > CHARS_KEPT:
+            self.known, self.lost, self.chars = {}, set(), 0
         units = UNIT.findall(f" {text}") if text else []
-        aligned = [self.known[unit] if len(unit) <= UNIT_LENGTH else self.align_unit(unit) for unit in units]
-        return [] if None in aligned else aligned
+        if new := list(set(units).difference(self.known)):
+            self.known.update((unit, self.align_unit(unit, self.first.encode_ordinary(unit), ids))
+                              for unit, ids in zip(new, self.second.encode(new, num_threads=1)))
+            self.chars += sum(map(len, new))
+            self.lost.update(unit for unit in new if self.known[unit] is None)
+        return units if not self.lost or self.lost.isdisjoint(units) else []
 
 
 @lru_cache(maxsize=1)
@@ -127,21 +152,48 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def _in_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """``doc_id, text`` with a ``chunk``: neighbours of about ``chunk_bytes`` of text."""
+def _aligned(docs: DataFrame, byte_file: str, piece_file: str, with_groups: bool, chunk_bytes: int) -> DataFrame:
+    """What is known of each ``doc_id, text`` alone, its links and how often it has each, and its chunk."""
+    kind = docs.schema["doc_id"].dataType
+    fields = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string(), "groups": pa.string(),
+              "links": pa.list_(pa.int64()), "times": pa.list_(pa.int64()), "chunk": pa.int64()}
+
+    def align(text: str | None) -> tuple:
+        known = aligner(byte_file, piece_file)
+        units = Counter(order := known.units(text))
+        times: dict[int, int] = {}
+        numbers = [0, 0, 0]
+        for unit, n in units.items():
+            *own, _, links = known.known[unit]
+            numbers = [total + n * x for total, x in zip(numbers, own)]
+            for link, m in links.items():
+                times[link] = times.get(link, 0) + n * m
+        groups = ";".join([known.known[unit].groups for unit in order])
+        return (*numbers, sum(times.values()), hashlib.sha256(groups.encode()).hexdigest() if groups else "", groups if with_groups else None,
+                list(times), list(times.values()))
+
+    def run(batches):
+        chunk, filled, ids, rows = TaskContext.get().partitionId() * FIRST, 0, [], []
+
+        def filled_chunk():
+            columns = list(zip(*rows))
+            return pa.RecordBatch.from_arrays([pa.array(ids, to_arrow_type(kind)), *(pa.array(c, t) for c, t in zip(columns, fields.values()))],
+                                              names=["doc_id", *fields])
 
-    def cut(batches):
-        from pyspark import TaskContext
-        task, filled = TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
-            before = pc.add(pc.cumulative_sum(sizes), filled)
-            filled = before[-1].as_py() if len(before) else filled
-            chunk = pc.add(pc.divide(before, chunk_bytes), task * FIRST)
-            yield pa.RecordBatch.from_arrays([*batch.columns, chunk], names=["doc_id", "text", "chunk"])
+            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                ids.append(i)
+                rows.append((*align(text), chunk))
+                filled += len(text or "")
+                if filled >= chunk_bytes:
+                    yield filled_chunk()
+                    chunk, filled, ids, rows = chunk + 1, 0, [], []
+        if rows:
+            yield filled_chunk()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc_id {kind}, text string, chunk long")
+    names = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int64()): "array<long>"}
+    return docs.mapInArrow(run, ", ".join([f"doc_id {kind.simpleString()}", *(f"{name} {names[t]}" for name, t in fields.items())]))
 
 
 def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -153,54 +205,29 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, id_col: s
     group, and a link's count is the number of rows that have it. ``n_best`` counts the links
     than which none of their A token has a higher count, ``count_sum`` sums the counts of all.
     ``groups``, left out unless ``with_groups``, has the ids as ``a1,a2|b1;a3|b2,b3``, and ``groups_sha256``
-    is its digest. Null and empty texts, and those that the tokens don't give back, have zeros and empty strings. Both files must be readable on every worker.
+    is its digest. Null and empty texts, and those that the tokens don't give back, have zeros and empty strings. Both
+    files must be readable on every worker.
 
-    Documents are handled in chunks of about ``chunk_bytes`` of text, a longer document in one of its own.
+    Documents are handled in chunks of about ``chunk_bytes`` characters, a longer document in one of its own.
     """
     ship_package()
-    chunks = stored(_in_chunks(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), chunk_bytes), "chunks")
-
-    def count(batches):
-        def rows(chunk, links):
-            return pa.RecordBatch.from_arrays([pa.array([chunk] * len(links), pa.int64()), pa.array(links.keys(), pa.int64()),
-                                               pa.array(links.values(), pa.int64())], names=["chunk", "link", "n"])
-
-        current, links = None, Counter()
-        for batch in batches:
-            for text, chunk in zip(batch.column(0), batch.column(1).to_pylist()):
-                if chunk != current:
-                    yield rows(current, links)
-                    current, links = chunk, Counter()
-                links.update(set().union(*(unit.links for unit in aligner(byte_file, piece_file).units(text.as_py()))))
-        yield rows(current, links)
-
-    in_chunk = stored(chunks.select("text", "chunk").mapInArrow(count, "chunk long, link long, n long"), "links")
-    counts = in_chunk.groupBy("link").agg(F.sum("n").alias("n_docs")).withColumn("a", F.shiftright("link", 32))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = stored(_aligned(texts, byte_file, piece_file, with_groups, chunk_bytes), "aligned")
+    counts = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n_docs")).withColumn("a", F.shiftright("link", 32))
     most = counts.groupBy("a").agg(F.max("n_docs").alias("most"))
     judged = counts.join(most, "a").select("link", "n_docs", (F.col("n_docs") == F.col("most")).alias("best"))
-    back = in_chunk.select("chunk", "link").join(judged, "link")
-
-    def describe(texts: pa.Table, judged: pa.Table) -> pa.Table:
-        counts = dict(zip(judged["link"].to_pylist(), zip(judged["n_docs"].to_pylist(), judged["best"].to_pylist())))
-        # Units of equal links share one object, which is kept as long as its sums.
-        sums: dict[int, tuple[Aligned, int, int, int]] = {}
-        out = []
-        for text in texts["text"]:
-            units = aligner(byte_file, piece_file).units(text.as_py())
-            for unit in units:
-                if id(unit) not in sums:
-                    links = [(m, *counts[link]) for link, m in unit.links.items()]
-                    sums[id(unit)] = (unit, sum(m for m, _, _ in links), sum(m for m, _, best in links if best), sum(m * n for m, n, _ in links))
-            scored = [sums[id(unit)] for unit in units]
-            groups = ";".join(u.groups for u in units)
-            out.append((sum(u.n_a for u in units), sum(u.n_b for u in units), sum(u.n_groups for u in units),
-                        *(sum(s[i] for s in scored) for i in (1, 2, 3)),
-                        hashlib.sha256(groups.encode()).hexdigest() if groups else "", groups if with_groups else None))
-        columns = list(zip(*out))
-        return pa.Table.from_arrays([texts["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:6]), *(pa.array(c, pa.string()) for c in columns[6:])],
-                                    names=["doc_id", *NUMBERS, *TEXTS])
-
-    kind = chunks.schema["doc_id"].dataType.simpleString()
-    fields = ", ".join([f"doc_id {kind}", *(f"{name} long" for name in NUMBERS), *(f"{name} string" for name in TEXTS)])
-    found = chunks.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(describe, fields)
-    return found if with_groups else found.drop("groups")
+    back = rows.select(F.col("chunk").alias("of_chunk"), F.explode("links").alias("link")).distinct().join(judged, "link")
+
+    def describe(rows: pa.Table, judged: pa.Table) -> pa.Table:
+        order = np.argsort(judged["link"].to_numpy())
+        links, times = (np.concatenate([x.flatten().to_numpy() for x in rows[name].chunks]) for name in ("links", "times"))
+        at = order[np.searchsorted(judged["link"].to_numpy(), links, sorter=order)]
+        ends = np.cumsum(pc.list_value_length(rows["links"]).to_numpy(), dtype=np.int64)
+        per_row = lambda values: pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0).astype(np.int64))
+        best, sums = (per_row(times * judged[name].to_numpy()[at]) for name in ("best", "n_docs"))
+        return rows.drop_columns(["links", "times", "chunk"]).append_column("n_best", best).append_column("count_sum", sums)
+
+    alone = [f for f in rows.schema.fields if f.name not in ("links", "times", "chunk")]
+    fields = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in alone), "n_best long", "count_sum long"])
+    found = rows.groupBy("chunk").cogroup(back.groupBy("of_chunk")).applyInArrow(describe, fields)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", *["groups"] * with_groups)

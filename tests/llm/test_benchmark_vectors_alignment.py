@@ -11,6 +11,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from regional_metrics.llm import jobs
 from regional_metrics.llm.alignment import Aligner, align_tokenizers, aligned_groups
@@ -138,12 +140,13 @@ def test_groups_end_where_both_lists_do():
 def plain_alignment(texts):
     """By the libraries over whole texts, with every pair of tokens in a group."""
     aligner = Aligner(*TOKENIZERS)
-    first, library = aligner.first, __import__("sentencepiece").SentencePieceProcessor(model_file=TOKENIZERS[1])
+    first, library = Tokenizer.from_file(TOKENIZERS[0]), SentencePieceProcessor(model_file=TOKENIZERS[1])
+    first.encode_special_tokens = True
     rows, documents = [], Counter()
     for text in texts:
         a = first.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = library.encode(text) if text else []
-        parts = [aligner.first_bytes[i] for i in a], [aligner.second_bytes[i] for i in b]
+        parts = aligner.first.decode_tokens_bytes(a), [aligner.second_bytes[i] for i in b]
         if not text or any(b"".join(p) != f" {text}".encode() for p in parts):
             a, b, parts = [], [], ([], [])
         ends = [list(np.cumsum([len(x) for x in p], dtype=int)) for p in parts]
