@@ -635,7 +635,87 @@ SELECT pref_name, dose,
     / sum(nation) FILTER (WHERE people <> 0) * 100 AS standardised_pct
 FROM bands GROUP BY pref_name, dose""")
 
+PRESSURE = " + ".join(f"{weight} * lag(cases, {back}) OVER w" for back, weight in enumerate([0.1, 0.2, 0.25, 0.2, 0.12, 0.08, 0.05], 1))
+
+REPRODUCTION_NUMBER = _with(CASE_CELLS_CTE + f""",
+pressed AS (SELECT region_key, day, cases, {PRESSURE} AS pressure FROM merged WINDOW w AS (PARTITION BY region_key ORDER BY day)),
+summed AS (
+  SELECT region_key, day, cases,
+    sum(cases) FILTER (WHERE cases IS NOT NULL AND pressure IS NOT NULL) OVER last_7 AS n,
+    sum(pressure) FILTER (WHERE cases IS NOT NULL AND pressure IS NOT NULL) OVER last_7 AS p
+  FROM pressed WINDOW last_7 AS (PARTITION BY region_key ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)""", "SELECT region_key, day, cases, CASE WHEN p >= 0.001 THEN n / CAST(p AS DOUBLE) END AS r FROM summed")
+
+CASE_LEAD_LAG = _with(TREND_CTE + """,
+means AS (SELECT region_key, day, CAST(mean_7 AS DOUBLE) AS mean FROM trend WHERE region_key <> 'ALL'),
+keys AS (SELECT DISTINCT region_key FROM means),
+moved AS (SELECT region_key, day + CAST(lag AS INTEGER) AS day, lag, mean FROM means, range(-28, 29) AS lags(lag) WHERE mean IS NOT NULL),
+compared AS (
+  SELECT a.region_key, b.region_key AS other_key, a.lag, count(*) AS days,
+    CASE WHEN min(a.mean) < max(a.mean) AND min(b.mean) < max(b.mean) THEN corr(a.mean, b.mean) END AS r
+  FROM moved a JOIN means b ON a.day = b.day AND a.region_key < b.region_key AND b.mean IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT * FROM (SELECT *, max(r) OVER (PARTITION BY region_key, other_key) AS highest FROM compared WHERE r IS NOT NULL)
+  WHERE r >= highest - 1e-9
+  QUALIFY row_number() OVER (PARTITION BY region_key, other_key ORDER BY abs(lag), lag DESC) = 1
+)""", """
+SELECT k.region_key, o.region_key AS other_key, CAST(lag AS INTEGER) AS lag_days, r AS correlation, days
+FROM keys k JOIN keys o ON k.region_key < o.region_key
+LEFT JOIN best b ON b.region_key = k.region_key AND b.other_key = o.region_key""")
+
+NOWCAST_DAILY_DOSES = _with(CHECKED_LINES_CTE + """,
+today AS (SELECT max(day) + 1 AS as_of FROM facts),
+arrivals AS (
+  SELECT day, region_code, dose, n, as_of - day AS open, greatest(CAST(loaded_at AS DATE) - day, 0) AS age,
+    CAST(loaded_at AS DATE) <= as_of AS known
+  FROM facts, today
+),
+ages AS (SELECT open, age, sum(n) AS n FROM arrivals WHERE known GROUP BY ALL),
+growth AS (
+  SELECT a, sum(n) FILTER (WHERE age <= a) AS total, sum(n) FILTER (WHERE age < a) AS before
+  FROM range(1, (SELECT max(open) + 1 FROM ages)) AS r(a) JOIN ages ON open >= a GROUP BY a
+),
+factors AS (
+  SELECT open, product(CASE WHEN total > 0 AND before > 0 THEN CAST(total AS DOUBLE) / before ELSE 1 END) AS factor
+  FROM (SELECT DISTINCT open FROM arrivals) JOIN growth ON a > open GROUP BY open
+),
+figures AS (SELECT * FROM arrivals UNION ALL SELECT * REPLACE (0 AS region_code) FROM arrivals)""", """
+SELECT day, region_code, dose, CAST(COALESCE(sum(n) FILTER (WHERE known), 0) AS BIGINT) AS reported,
+  COALESCE(sum(n) FILTER (WHERE known), 0) * COALESCE(any_value(factor), 1.0) AS estimate, CAST(sum(n) AS BIGINT) AS final
+FROM figures LEFT JOIN factors USING (open) GROUP BY day, region_code, dose""")
+
+DOSE_DEMAND_PLAN = _with(CENSUS_LONG_CTE + """,
+areas AS (
+  SELECT DISTINCT area_code, pref_name, muni_name FROM census_long
+  WHERE level = 'municipality' AND sex = '計' AND area_code IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY area_code ORDER BY sheet_row) = 1
+),
+given AS (
+  SELECT area_code, status AS dose, CAST(date AS DATE) AS day, "count" AS n FROM municipal_dose_records
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
+    AND status >= 1 AND "count" IS NOT NULL AND area_code IN (SELECT area_code FROM areas)
+),
+today AS (SELECT max(day) AS as_of FROM given),
+due AS (SELECT area_code, dose + 1 AS dose, day + CASE dose WHEN 1 THEN 21 ELSE 90 END AS due_on, n FROM given),
+weeks AS (
+  SELECT a.*, d.dose, CAST(week AS INTEGER) AS week, as_of, CAST(as_of + CAST(7 * week - 6 AS INTEGER) AS DATE) AS first_day
+  FROM areas a, (SELECT DISTINCT dose FROM given WHERE dose > 1) d, range(0, 14) AS w(week), today
+),
+summed AS (
+  SELECT w.area_code, w.dose, w.week, sum(n) AS n FROM weeks w JOIN due USING (area_code, dose)
+  WHERE CASE WHEN week = 0 THEN due_on <= as_of ELSE due_on BETWEEN first_day AND first_day + 6 END GROUP BY ALL
+),
+had AS (SELECT area_code, dose, sum(n) AS n FROM given GROUP BY ALL)""", """
+SELECT w.area_code, w.pref_name, w.muni_name, w.dose, w.week, CASE WHEN w.week > 0 THEN w.first_day END AS first_day,
+  CAST(CASE WHEN w.week = 0 THEN greatest(COALESCE(s.n, 0) - COALESCE(h.n, 0), 0) ELSE COALESCE(s.n, 0) END AS BIGINT) AS due
+FROM weeks w LEFT JOIN summed s USING (area_code, dose, week) LEFT JOIN had h ON h.area_code = w.area_code AND h.dose = w.dose""")
+
 STATEMENTS = {
+    "reproduction_number": REPRODUCTION_NUMBER,
+    "case_lead_lag": CASE_LEAD_LAG,
+    "nowcast_daily_doses": NOWCAST_DAILY_DOSES,
+    "dose_demand_plan": DOSE_DEMAND_PLAN,
     "coverage_gap_to_nation": COVERAGE_GAP_TO_NATION,
     "weekly_cases_and_coverage": WEEKLY_CASES_AND_COVERAGE,
     "municipal_coverage": MUNICIPAL_COVERAGE,
