@@ -13,15 +13,17 @@ so a rerun over the same input replaces the same tables.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regional_metrics.operators import rollups
 from regional_metrics.plans import cases as cs
 from regional_metrics.plans import census as ce
 from regional_metrics.plans import vaccination as vac
-from regional_metrics.plans.store import TableStore
+from regional_metrics.plans.store import Run, TableStore
 from regional_metrics.session import shared_folder
 from regional_metrics.sources.tables import Inputs
 
@@ -31,33 +33,79 @@ def default_store(spark: SparkSession, folder: str, purpose: str) -> TableStore:
     return TableStore(spark, f"{shared_folder(spark)}/regional_metrics/{purpose}-{tag}")
 
 
-def refresh_vaccination_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Ingest dose records and populations; write the region, population, fact,
-    quarantine, coverage grid and ranking tables; return the ranking.
+def _without(rows: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
+    return rows if withdrawn is None else rows.join(withdrawn, "source_file", "left_anti")
 
-    The raw records are scanned twice (valid lines, rejected lines), each scan
-    reading only the columns it needs; the grid and ranking are computed from
-    the written fact table.
-    """
-    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "vaccination")
-    inputs = Inputs(spark, folder)
-    records = inputs.dose_records
-    run = store.begin()
+
+def _withdrawn_files(store: TableStore) -> DataFrame | None:
+    return store.read("withdrawn_files") if store.latest_run("withdrawn_files") else None
+
+
+def _write_vaccination_views(run: Run, inputs: Inputs, facts: DataFrame, rejected: DataFrame) -> None:
+    """Write the region, population, fact, quarantine, coverage grid and ranking tables; the last two
+    are computed from the written fact table."""
     dim = run.write("regions", vac.region_dimension(inputs.regions))
     population = run.write("population", vac.population_table(inputs.population_sheet, dim))
-    facts = run.write("dose_facts", vac.dose_facts(records))
-    run.write("dose_quarantine", vac.quarantine(records))
+    facts = run.write("dose_facts", facts)
+    run.write("dose_quarantine", rejected)
     daily = rollups.daily_totals(facts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         doses = vac.doses_found(daily)
         run.write("coverage_grid", vac.coverage_series(daily, population, doses))
         run.write("coverage_ranking", vac.coverage_ranking(daily, population, dim, doses))
-        run.commit()
     finally:
         daily.unpersist()
+
+
+def refresh_vaccination_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest dose records and populations; write the region, population, fact,
+    quarantine, coverage grid and ranking tables; return the ranking.
+
+    The raw records are scanned twice (valid lines, rejected lines), each scan
+    reading only the columns it needs. Files withdrawn from the store stay out.
+    """
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "vaccination")
+    inputs = Inputs(spark, folder)
+    records = _without(inputs.dose_records, _withdrawn_files(store))
+    run = store.begin()
+    _write_vaccination_views(run, inputs, vac.dose_facts(records), vac.quarantine(records))
+    run.commit()
     return store.read("coverage_ranking", run.run_id)
 
 
+def _longest_file(records: DataFrame) -> list[str]:
+    lines = records.select("source_file", "line_no").distinct().groupBy("source_file").count()
+    return [row["source_file"] for row in lines.orderBy(F.desc("count"), "source_file").limit(1).collect()]
+
+
+def retract_dose_files(spark: SparkSession, folder: str, files: Sequence[str] | None = None, store_root: str | None = None) -> DataFrame:
+    """Withdraw dose files from the stored vaccination tables; return every daily total that had lines of theirs.
+
+    ``files`` are ``source_file`` values, by default the file with most lines. Their lines
+    leave the fact and quarantine tables, and the coverage grid and ranking are built anew from the
+    rest. The store remembers the files, so a later refresh of it doesn't bring them
+    back. All tables change together or, if the run fails, not at all.
+
+    Give the ``store_root`` of the refresh whose tables are to change. Without it the job
+    keeps tables of its own, filled from ``folder``.
+    """
+    store = TableStore(spark, store_root) if store_root else default_store(spark, folder, "retractions")
+    inputs = Inputs(spark, folder)
+    records = inputs.dose_records
+    files = _longest_file(records) if files is None else list(files)
+    before = _withdrawn_files(store)
+    named = spark.createDataFrame([(name,) for name in files], "source_file string")
+    run = store.begin()
+    withdrawn = run.write("withdrawn_files", (named if before is None else named.union(before)).distinct())
+    stored = store.latest_run("dose_facts")
+    facts = store.read("dose_facts", stored) if stored else vac.dose_facts(records)
+    rejected = store.read("dose_quarantine", stored) if stored else vac.quarantine(records)
+    _write_vaccination_views(run, inputs, _without(facts, withdrawn), _without(rejected, withdrawn))
+    run.write("retracted_totals", vac.totals_without_files(vac.dose_facts(records), files))
+    run.commit()
+    return store.read("retracted_totals", run.run_id)
+
+
 def refresh_case_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Merge all case releases; write the case table, the trend series and the
     rows whose date does not parse; return the latest-day summary."""

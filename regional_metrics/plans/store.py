@@ -121,12 +121,16 @@ class Run:
         self.run_id = run_id
         self.tables: list[str] = []
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table of this run and return it read back from storage."""
+    def write(self, name: str, df: DataFrame, folder_per: str | None = None) -> DataFrame:
+        """Write a table of this run and return it read back from storage.
+
+        With ``folder_per`` each value of that column gets a folder of its own.
+        """
         path = f"{self.store.path(name)}/run={self.run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=folder_per)
         self.tables.append(name)
-        return self.store.spark.read.parquet(path)
+        reader = self.store.spark.read
+        return (reader.schema(df.schema) if folder_per else reader).parquet(path)
 
     def commit(self) -> None:
         self.store._commit(self.run_id, list(self.tables))

@@ -175,6 +175,17 @@ def dose_file_audit(records: DataFrame) -> DataFrame:
                  F.max("day").alias("max_day")))
 
 
+def totals_without_files(facts: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Doses per day, region (the nation included) and dose with and without the lines of ``files``, where they have any."""
+    leaves = F.col("source_file").isin(list(files))
+    codes = F.explode(F.array("region_code", F.lit(NATION_CODE))).alias("region_code")
+    return (facts.select("day", codes, "dose", "n", leaves.alias("leaves")).groupBy("day", "region_code", "dose")
+            .agg(F.sum("n").cast("long").alias("n_before"),
+                 F.coalesce(F.sum(F.when(~F.col("leaves"), F.col("n"))), F.lit(0)).cast("long").alias("n_after"),
+                 F.max("leaves").alias("changed"))
+            .where("changed").drop("changed"))
+
+
 def late_arrivals(facts: DataFrame) -> DataFrame:
     """Valid lines and doses per arrival date and lag in days behind the dose day."""
     arrival = F.to_date("loaded_at")
