@@ -62,7 +62,10 @@ def aligned_groups(first_ends: list[int], second_ends: list[int]) -> Iterator[tu
     at, done_short, done_long = 0, 0, 0
     for rank, end in enumerate(short, 1):
         if long[at] < end:
-            at = gallop(long, end, at)
+            # The next end is often the one.
+            at += 1
+            if long[at] < end:
+                at = gallop(long, end, at)
         if long[at] == end:
             yield (done_long, at + 1, done_short, rank) if swapped else (done_short, rank, done_long, at + 1)
             done_short, done_long = rank, at + 1
@@ -102,7 +105,7 @@ class Aligner:
         if any(re.search(r"\S[ \n]", piece) for piece in pieces):
             raise ValueError(f"{piece_file} has pieces across words")
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.encode() for i, piece in enumerate(pieces)]
-        self.first_sizes = {i: len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)}
+        self.first_sizes = [len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)]
         self.known: dict[str, Aligned | None] = {}
         self.lost: set[str] = set()
         self.chars = 0
@@ -110,7 +113,8 @@ class Aligner:
     def align_unit(self, unit: str, a: list[int], b: list[int]) -> Aligned | None:
         """None where the tokens' bytes aren't those of the unit."""
         second = [self.second_bytes[i] for i in b]
-        if not self.first.decode_bytes(a) == b"".join(second) == unit.encode():
+        # The byte-level tokens always give a text back.
+        if b"".join(second) != unit.encode():
             return None
         groups, links = [], {}
         for a0, a1, b0, b1 in aligned_groups(list(accumulate([self.first_sizes[i] for i in a])), list(accumulate(map(len, second)))):
@@ -118,9 +122,9 @@ class Aligner:
             groups.append(group)
             if (a1 - a0) * (b1 - b0) < FEW:
                 for i in group[0]:
+                    start = i * FIRST
                     for j in group[1]:
-                        link = i * FIRST + j
-                        links[link] = links.get(link, 0) + 1
+                        links[start + j] = links.get(start + j, 0) + 1
             else:
                 others = Counter(group[1]).items()
                 for i, n in Counter(group[0]).items():
@@ -160,16 +164,16 @@ def _aligned(docs: DataFrame, byte_file: str, piece_file: str, with_groups: bool
 
     def align(text: str | None) -> tuple:
         known = aligner(byte_file, piece_file)
-        units = Counter(order := known.units(text))
+        order = known.units(text)
         times: dict[int, int] = {}
-        numbers = [0, 0, 0]
-        for unit, n in units.items():
-            *own, _, links = known.known[unit]
-            numbers = [total + n * x for total, x in zip(numbers, own)]
+        n_a = n_b = n_groups = 0
+        for unit, n in Counter(order).items():
+            a, b, groups, _, links = known.known[unit]
+            n_a, n_b, n_groups = n_a + n * a, n_b + n * b, n_groups + n * groups
             for link, m in links.items():
                 times[link] = times.get(link, 0) + n * m
         groups = ";".join([known.known[unit].groups for unit in order])
-        return (*numbers, sum(times.values()), hashlib.sha256(groups.encode()).hexdigest() if groups else "", groups if with_groups else None,
+        return (n_a, n_b, n_groups, sum(times.values()), hashlib.sha256(groups.encode()).hexdigest() if groups else "", groups if with_groups else None,
                 list(times), list(times.values()))
 
     def run(batches):
