@@ -112,28 +112,39 @@ class RunLengthIndex:
         sizes = np.array([len(t) for t in texts])
         self.ends = np.repeat(np.cumsum(sizes), sizes)
         self.text = np.repeat(np.arange(len(texts)), sizes)
-        data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
-        place, left = np.arange(len(data)), self.ends - np.arange(len(data))
-        rank, width, longest = data, 1, int(sizes.max())
+        data, place = np.frombuffer(b"".join(texts), np.uint8), np.arange(len(self.ends))
+        rank, width, longest = np.cumsum(np.bincount(data, minlength=256) > 0)[data], 1, int(sizes.max())
         self.levels = [(1, rank)]
         while width < longest:
-            behind = np.where(left > width, rank[np.minimum(place + width, len(data) - 1)], 0)
-            rank = np.unique(rank * (int(rank.max()) + 1) + behind, return_inverse=True)[1] + 1
-            width *= 2
+            # As many ranks, one behind the other, as fit into 63 bits; zero is beyond a text's end.
+            bits = int(rank.max()).bit_length()
+            times = 63 // bits
+            joined = rank << bits * (times - 1)
+            for i in range(1, min(times, -(-longest // width))):
+                behind = rank[i * width:] << bits * (times - 1 - i)
+                behind[self.ends[:len(behind)] - place[:len(behind)] <= i * width] = 0
+                joined[:len(behind)] |= behind
+            rank = np.unique(joined, return_inverse=True)[1] + 1
+            width *= times
             self.levels.append((width, rank))
-        self.order = np.argsort(rank, kind="stable")
+        bits = len(data).bit_length()
+        self.order = np.sort(rank << bits | place) & (1 << bits) - 1  # equal suffixes in the order of their places
         first = np.concatenate([[True], self.text[1:] != self.text[:-1]])
         transform = np.where(first, -place - 1, np.roll(data, 1))[self.order]  # each text has an end mark of its own
         self.run_starts = np.flatnonzero(np.concatenate([[True], transform[1:] != transform[:-1]]))
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes two suffixes share."""
-        a, b, start, most = a.copy(), b.copy(), a, np.minimum(self.ends[a] - a, self.ends[b] - b)
+        most = np.minimum(self.ends[a] - a, self.ends[b] - b)
+        shared, above = np.zeros(len(a), np.int64), int(most.max(initial=0)) + 1
         for width, rank in reversed(self.levels):
-            fits = (self.ends[start] > a) & (most > a - start)
-            fits &= rank[np.minimum(a, len(rank) - 1)] == rank[np.minimum(b, len(rank) - 1)]
-            a, b = a + width * fits, b + width * fits
-        return np.minimum(a - start, most)
+            open_ = np.arange(len(a))
+            for _ in range(-(-above // width)):
+                open_ = open_[shared[open_] < most[open_]]
+                open_ = open_[rank[a[open_] + shared[open_]] == rank[b[open_] + shared[open_]]]
+                shared[open_] += width
+            above = width - 1
+        return np.minimum(shared, most)
 
     def matches(self) -> np.ndarray:
         """In sorted order, how many bytes each suffix shares with the one before."""
@@ -170,7 +181,7 @@ KEYS = {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts"
 KNOWN = {"block": pa.int64(), "keys": pa.binary(), "crowded": pa.binary()}
 SENT = {"block": pa.int64(), "bucket": pa.int64(), "numbers": pa.binary(), "owners": pa.binary(), "keys": pa.binary(),
         "sizes": pa.binary(), "texts": pa.binary()}
-FOUND = {"block": pa.int64(), "numbers": pa.binary(), "sizes": pa.binary(), "firsts": pa.binary()}
+FOUND = {"block": pa.int64(), "numbers": pa.binary(), "sizes": pa.binary(), "windows": pa.binary(), "firsts": pa.binary()}
 
 
 def _ddl(schema: dict) -> str:
@@ -259,7 +270,7 @@ def _send(docs: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    """The first owner of each window, where that isn't the block that asks."""
+    """The first owner of each window, in runs of windows with the same one."""
     owners, keys, sizes = _joined(rows, "owners", np.int64), _joined(rows, "keys", np.uint64), _joined(rows, "sizes", np.int32)
     data, ends = b"".join(rows.column("texts").to_pylist()), np.cumsum(sizes, dtype=np.int64)
     numbers: dict[bytes, int] = {}
@@ -272,21 +283,31 @@ def _answer(rows: pa.Table) -> pa.Table:
     own_keys[which] = keys
     _, key, kinds = np.unique(own_keys, return_inverse=True, return_counts=True)
     texts, indexed = list(numbers), np.flatnonzero(kinds[key] > 1)
-    firsts = [None] * len(texts)
+    alone = np.flatnonzero(kinds[key] == 1)
+    runs = [(alone, np.array([len(texts[i]) for i in alone.tolist()], np.int64) - SIZE + 1, least[alone])]
     for part in _portions(indexed[np.argsort(key[indexed], kind="stable")], key, texts):
-        chosen = [texts[i] for i in part.tolist()]
-        found, at = RunLengthIndex(chosen).firsts(least[part]), 0
-        for i, text in zip(part.tolist(), chosen):
-            firsts[i], at = found[at:at + len(text) - SIZE + 1], at + len(text)
-    out, at = [], 0
+        index = RunLengthIndex([texts[i] for i in part.tolist()])
+        whole = np.flatnonzero(index.ends - np.arange(len(index.ends)) >= SIZE)
+        text, firsts = index.text[whole], index.firsts(least[part])[whole]
+        starts = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (firsts[1:] != firsts[:-1])]))
+        runs.append((part[text[starts]], np.diff(np.append(starts, len(text))), firsts[starts]))
+    text, windows, firsts = map(np.concatenate, zip(*runs))
+    order = np.argsort(text, kind="stable")
+    windows, firsts, sizes = windows[order].astype(np.int32), firsts[order], np.bincount(text, minlength=len(texts))
+    begun, out, at = np.cumsum(sizes) - sizes, [], 0
     for block, mine in zip(rows.column("block").to_pylist(), rows.column("numbers").to_pylist()):
-        mine = np.frombuffer(mine, np.int32)
-        here, asks, at = which[at:at + len(mine)], owners[at:at + len(mine)], at + len(mine)
-        told = [firsts[i] if firsts[i] is not None else np.full(len(texts[i]) - SIZE + 1, least[i]) for i in here.tolist()]
-        out.append((block, mine.tobytes(), np.array([len(x) for x in told], np.int32).tobytes(), b"".join(x.tobytes() for x in told)))
+        here = which[at:at + len(mine) // 4]
+        chosen = _ranges(begun[here], sizes[here])
+        out.append((block, mine, sizes[here].astype(np.int32).tobytes(), windows[chosen].tobytes(), firsts[chosen].tobytes()))
+        at += len(here)
     return _batch(FOUND, out)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def _portions(order: np.ndarray, key: np.ndarray, texts: list[bytes], size: int = 1 << 21):
     """Stretches in lists of about ``size`` bytes that don't divide a key."""
     begun = total = 0
@@ -303,41 +324,47 @@ RESULT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(),
           "kept_sha256": pa.string(), "removed": pa.string()}
 
 
+def _earlier(ids: np.ndarray, found: tuple, which: np.ndarray, answers: pa.Table) -> tuple[list[int], list[int], list[int]]:
+    """Text, start and end of each maximal run of bytes in windows that an earlier document has."""
+    numbers, sizes = _joined(answers, "numbers", np.int32), _joined(answers, "sizes", np.int32).astype(np.int64)
+    windows, firsts = _joined(answers, "windows", np.int32).astype(np.int64), _joined(answers, "firsts", np.int64)
+    begun, runs = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    begun[numbers], runs[numbers] = np.cumsum(sizes) - sizes, sizes
+    # Where each run starts in its stretch.
+    skipped = np.cumsum(windows) - windows
+    skipped -= np.repeat(skipped[np.cumsum(sizes) - sizes], sizes)
+    chosen, times = _ranges(begun[which], runs[which]), runs[which]
+    text, start = np.repeat(found[0], times), np.repeat(found[1], times) + skipped[chosen]
+    earlier = firsts[chosen] < ids[text]
+    text, start, end = text[earlier], start[earlier], (start + windows[chosen])[earlier] + SIZE - 1
+    if not len(text):
+        return [], [], []
+    # Candidates stand in the order of the texts, and so do their ends.
+    new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (start[1:] > end[:-1])]))
+    return text[new].tolist(), start[new].tolist(), end[np.append(new[1:], len(text)) - 1].tolist()
+
+
 def _remove(docs: pa.Table, told: pa.Table) -> pa.Table:
     if not len(docs):
         return _batch(RESULT, [])
     ids, texts = _texts(docs)
     null = {FIRST_ID} if docs.column("doc_id").null_count else set()
     known = told.filter(pa.compute.is_valid(told.column("crowded")))
-    marks: list[list[tuple[int, int]]] = [[] for _ in texts]
+    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
     if len(known):
         found = _candidates(texts, known)
-        sent, _, _, which = _distinct(ids, texts, found)
-        answers = told.filter(pa.compute.is_valid(told.column("firsts")))
-        sizes, numbers = _joined(answers, "sizes", np.int32), _joined(answers, "numbers", np.int32)
-        parts = np.split(_joined(answers, "firsts", np.int64), np.cumsum(sizes, dtype=np.int64)[:-1])
-        firsts = dict(zip(numbers.tolist(), parts))
-        for text, start, number in zip(found[0].tolist(), found[1].tolist(), which.tolist()):
-            earlier = np.flatnonzero(firsts[number] < ids[text])
-            if len(earlier) == len(firsts[number]):
-                marks[text].append((start, start + len(earlier) + SIZE - 1))
-            else:
-                marks[text] += [(start + i, start + i + SIZE) for i in earlier.tolist()]
+        which = _distinct(ids, texts, found)[3]
+        for text, start, end in zip(*_earlier(ids, found, which, told.filter(pa.compute.is_valid(told.column("firsts"))))):
+            spans[text].append((start, end))
     out = []
-    for doc_id, text, own in zip(ids.tolist(), texts, marks):
-        spans: list[list[int]] = []
-        for start, end in sorted(own):
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], end)
-            else:
-                spans.append([start, end])
+    for doc_id, text, own in zip(ids.tolist(), texts, spans):
         digest, done = hashlib.sha256(), 0
-        for start, end in spans:
+        for start, end in own:
             digest.update(text[done:start])
             done = end
         digest.update(text[done:])
-        out.append((None if doc_id in null else doc_id, len(text), sum(b - a for a, b in spans), len(spans), digest.hexdigest(),
-                    ",".join(f"{a}:{b}" for a, b in spans)))
+        out.append((None if doc_id in null else doc_id, len(text), sum(b - a for a, b in own), len(own), digest.hexdigest(),
+                    ",".join(f"{a}:{b}" for a, b in own)))
     return _batch(RESULT, out)
 
 
