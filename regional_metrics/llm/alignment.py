@@ -105,6 +105,7 @@ class Aligner:
         if any(re.search(r"\S[ \n]", piece) for piece in pieces):
             raise ValueError(f"{piece_file} has pieces across words")
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.encode() for i, piece in enumerate(pieces)]
+        self.second_sizes = [len(token) for token in self.second_bytes]
         self.first_sizes = [len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)]
         self.known: dict[str, Aligned | None] = {}
         self.lost: set[str] = set()
@@ -112,27 +113,30 @@ class Aligner:
 
     def align_unit(self, unit: str, a: list[int], b: list[int]) -> Aligned | None:
         """None where the tokens' bytes aren't those of the unit."""
-        second = [self.second_bytes[i] for i in b]
         # The byte-level tokens always give a text back.
-        if b"".join(second) != unit.encode():
+        if b"".join([self.second_bytes[i] for i in b]) != unit.encode():
             return None
         groups, links = [], {}
-        for a0, a1, b0, b1 in aligned_groups(list(accumulate([self.first_sizes[i] for i in a])), list(accumulate(map(len, second)))):
-            group = a[a0:a1], b[b0:b1]
-            groups.append(group)
-            if (a1 - a0) * (b1 - b0) < FEW:
-                for i in group[0]:
+        first_ends, second_ends = (list(accumulate([sizes[i] for i in ids])) for sizes, ids in ((self.first_sizes, a), (self.second_sizes, b)))
+        for a0, a1, b0, b1 in aligned_groups(first_ends, second_ends):
+            if a1 - a0 == b1 - b0 == 1:
+                i, j = a[a0], b[b0]
+                groups.append(f"{i}|{j}")
+                links[i * FIRST + j] = links.get(i * FIRST + j, 0) + 1
+                continue
+            firsts, seconds = a[a0:a1], b[b0:b1]
+            groups.append(f"{','.join(map(str, firsts))}|{','.join(map(str, seconds))}")
+            if len(firsts) * len(seconds) < FEW:
+                for i in firsts:
                     start = i * FIRST
-                    for j in group[1]:
+                    for j in seconds:
                         links[start + j] = links.get(start + j, 0) + 1
             else:
-                others = Counter(group[1]).items()
-                for i, n in Counter(group[0]).items():
+                others = Counter(seconds).items()
+                for i, n in Counter(firsts).items():
                     for j, m in others:
                         links[i * FIRST + j] = links.get(i * FIRST + j, 0) + n * m
-        # From [([1, 2], [3]), ([4], [5])] to 1,2|3;4|5.
-        described = str(groups).replace(" ", "").replace("]),([", ";").replace("],[", "|").strip("[]()")
-        return Aligned(len(a), len(b), len(groups), described, links)
+        return Aligned(len(a), len(b), len(groups), ";".join(groups), links)
 
     def units(self, text: str | None) -> list[str]:
         """The units of a text with a space in front, which are then in ``known``.
