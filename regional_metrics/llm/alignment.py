@@ -14,11 +14,12 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +38,12 @@ from .token_counts import byte_letters
 
 #: Units, each with the white space before it: Latin letters, signs, or all up to the next space or line feed.
 UNIT = re.compile(rf"\s*[{LATIN}]+(?![^\W\d_])|\s*[^\w\s]*[^\w\s'](?=[{LATIN} \n]|$)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-#: A worker remembers units of so many characters, about 100 bytes each.
-CHARS_KEPT = 2_000_000
+#: A worker remembers units of about so many characters, some 40 bytes each.
+CHARS_KEPT = 4_000_000
 #: How a byte-level vocabulary cuts words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A link's key is the first tokenizer's id times this, plus the second's id.
-FIRST = 1 << 32
+FIRST = 1 << 20
 #: In groups of fewer pairs, counting equal ids first isn't worth it.
 FEW = 64
 
@@ -72,13 +73,16 @@ def aligned_groups(first_ends: list[int], second_ends: list[int]) -> Iterator[tu
 
 
 class Aligned(NamedTuple):
-    """A text's token and group numbers, its groups as ids, and how often it holds each link."""
+    """Of some texts: numbers of tokens and groups, groups as ids with their digest, and how often each has which link."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: dict[int, int]
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups_sha256: list[str]
+    groups: list[str | None]
+    links: pa.ListArray
+    times: pa.ListArray
 
 
 def byte_vocabulary(file: str) -> tiktoken.Encoding:
@@ -107,51 +111,97 @@ class Aligner:
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.encode() for i, piece in enumerate(pieces)]
         self.second_sizes = [len(token) for token in self.second_bytes]
         self.first_sizes = [len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)]
-        self.known: dict[str, Aligned | None] = {}
-        self.lost: set[str] = set()
+        if max(len(self.first_sizes), len(pieces)) > FIRST:
+            raise ValueError(f"vocabularies of more than {FIRST} tokens have no link keys")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known units."""
+        #: Each unit's number; a new one gets the next.
+        self.known: dict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
         self.chars = 0
-
-    def align_unit(self, unit: str, a: list[int], b: list[int]) -> Aligned | None:
-        """None where the tokens' bytes aren't those of the unit."""
+        #: By number: the groups as ids; tokens of both vocabularies and groups, three numbers each.
+        self.groups: list[str] = []
+        self.counts = array("q")
+        #: The links of all units in a row, how often each counts, and where each unit's links end.
+        self.links, self.times, self.ends = array("q"), array("q"), array("q", [0])
+
+    def learn(self) -> None:
+        """Align the units that have a number only."""
+        new = list(islice(self.known, len(self.groups), None))
+        self.chars += sum(map(len, new))
+        for start in range(0, len(new), 4096):
+            some = new[start:start + 4096]
+            for unit, ids in zip(some, self.second.encode(some, num_threads=1)):
+                self.align_unit(unit, self.first.encode_ordinary(unit), ids)
+
+    def align_unit(self, unit: str, a: list[int], b: list[int]) -> None:
+        """Note a unit's groups and links: none where the tokens' bytes aren't those of the unit."""
+        groups: list[str] = []
         # The byte-level tokens always give a text back.
-        if b"".join([self.second_bytes[i] for i in b]) != unit.encode():
-            return None
-        groups, links = [], {}
-        first_ends, second_ends = (list(accumulate([sizes[i] for i in ids])) for sizes, ids in ((self.first_sizes, a), (self.second_sizes, b)))
-        for a0, a1, b0, b1 in aligned_groups(first_ends, second_ends):
-            if a1 - a0 == b1 - b0 == 1:
-                i, j = a[a0], b[b0]
-                groups.append(f"{i}|{j}")
-                links[i * FIRST + j] = links.get(i * FIRST + j, 0) + 1
-                continue
-            firsts, seconds = a[a0:a1], b[b0:b1]
-            groups.append(f"{','.join(map(str, firsts))}|{','.join(map(str, seconds))}")
-            if len(firsts) * len(seconds) < FEW:
-                for i in firsts:
-                    start = i * FIRST
-                    for j in seconds:
-                        links[start + j] = links.get(start + j, 0) + 1
-            else:
-                others = Counter(seconds).items()
-                for i, n in Counter(firsts).items():
-                    for j, m in others:
-                        links[i * FIRST + j] = links.get(i * FIRST + j, 0) + n * m
-        return Aligned(len(a), len(b), len(groups), ";".join(groups), links)
-
-    def units(self, text: str | None) -> list[str]:
-        """The units of a text with a space in front, which are then in ``known``.
-
-        None if the text is null, empty or not given back by the tokens.
+        if b"".join([self.second_bytes[i] for i in b]) == unit.encode():
+            first_ends, second_ends = (list(accumulate([sizes[i] for i in ids])) for sizes, ids in ((self.first_sizes, a), (self.second_sizes, b)))
+            for a0, a1, b0, b1 in aligned_groups(first_ends, second_ends):
+                if a1 - a0 == b1 - b0 == 1:
+                    i, j = a[a0], b[b0]
+                    groups.append(f"{i}|{j}")
+                    self.links.append(i * FIRST + j)
+                    self.times.append(1)
+                    continue
+                firsts, seconds = a[a0:a1], b[b0:b1]
+                groups.append(f"{','.join(map(str, firsts))}|{','.join(map(str, seconds))}")
+                if len(firsts) * len(seconds) < FEW:
+                    self.links.extend([i * FIRST + j for i in firsts for j in seconds])
+                    self.times.extend([1] * (len(firsts) * len(seconds)))
+                else:
+                    others = Counter(seconds).items()
+                    for i, n in Counter(firsts).items():
+                        self.links.extend([i * FIRST + j for j, _ in others])
+                        self.times.extend([n * m for _, m in others])
+        self.groups.append(";".join(groups))
+        self.counts.extend((len(a), len(b), len(groups)))
+        self.ends.append(len(self.links))
+
+    def align(self, texts: list[str | None], with_groups: bool = True) -> Aligned:
+        """The texts, each with a space in front, aligned by their units.
+
+        Null and empty texts, and those that the tokens don't give back, have nothing.
         """
         if self.chars > CHARS_KEPT:
-            self.known, self.lost, self.chars = {}, set(), 0
-        units = UNIT.findall(f" {text}") if text else []
-        if new := list(set(units).difference(self.known)):
-            self.known.update((unit, self.align_unit(unit, self.first.encode_ordinary(unit), ids))
-                              for unit, ids in zip(new, self.second.encode(new, num_threads=1)))
-            self.chars += sum(map(len, new))
-            self.lost.update(unit for unit in new if self.known[unit] is None)
-        return units if not self.lost or self.lost.isdisjoint(units) else []
+            self.forget()
+        nothing = np.zeros(0, np.int64)
+        places = [np.fromiter(map(self.known.__getitem__, UNIT.findall(f" {text}")), np.int64) if text else nothing for text in texts]
+        self.learn()
+        n_units, n_texts = max(len(self.groups), 1), len(texts)
+        counts = np.array(self.counts).reshape(-1, 3)
+        lost = counts[:, 2] == 0
+        if lost.any():
+            places = [nothing if lost[units].any() else units for units in places]
+        groups, digests = [], []
+        for units in places:
+            joined = ";".join([self.groups[i] for i in units.tolist()])
+            digests.append(hashlib.sha256(joined.encode()).hexdigest() if joined else "")
+            groups.append(joined if with_groups else None)
+
+        # Every unit once per text, then every link once per text.
+        at = np.repeat(np.arange(n_texts), [len(units) for units in places])
+        at, repeats = np.unique(at * n_units + np.concatenate([nothing, *places]), return_counts=True)
+        at, unit = np.divmod(at, n_units)
+        n_a, n_b, n_groups = (np.bincount(at, repeats * counts[unit, i], n_texts).astype(np.int64) for i in range(3))
+        ends = np.array(self.ends)
+        sizes = ends[unit + 1] - ends[unit]
+        link = np.arange(sizes.sum()) + np.repeat(ends[unit + 1] - np.cumsum(sizes), sizes)
+        keys = np.repeat(at, sizes) * FIRST ** 2 + np.array(self.links, np.int64)[link]
+        times = np.repeat(repeats, sizes) * np.array(self.times, np.int64)[link]
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, times = keys[starts], np.add.reduceat(times[order], starts) if len(starts) else nothing
+        at, links = np.divmod(keys, FIRST ** 2)
+        bounds = pa.array(np.searchsorted(at, np.arange(n_texts + 1)), pa.int32())
+        n_links = np.diff(np.concatenate([[0], np.cumsum(times)])[bounds.to_numpy()])
+        return Aligned(n_a, n_b, n_groups, n_links, digests, groups, *(pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (links, times)))
 
 
 @lru_cache(maxsize=1)
@@ -166,39 +216,25 @@ def _aligned(docs: DataFrame, byte_file: str, piece_file: str, with_groups: bool
     fields = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string(), "groups": pa.string(),
               "links": pa.list_(pa.int64()), "times": pa.list_(pa.int64()), "chunk": pa.int64()}
 
-    def align(text: str | None) -> tuple:
-        known = aligner(byte_file, piece_file)
-        order = known.units(text)
-        times: dict[int, int] = {}
-        n_a = n_b = n_groups = 0
-        for unit, n in Counter(order).items():
-            a, b, groups, _, links = known.known[unit]
-            n_a, n_b, n_groups = n_a + n * a, n_b + n * b, n_groups + n * groups
-            for link, m in links.items():
-                times[link] = times.get(link, 0) + n * m
-        groups = ";".join([known.known[unit].groups for unit in order])
-        return (n_a, n_b, n_groups, sum(times.values()), hashlib.sha256(groups.encode()).hexdigest() if groups else "", groups if with_groups else None,
-                list(times), list(times.values()))
-
     def run(batches):
-        chunk, filled, ids, rows = TaskContext.get().partitionId() * FIRST, 0, [], []
+        chunk, filled, ids, texts = TaskContext.get().partitionId() << 32, 0, [], []
 
-        def filled_chunk():
-            columns = list(zip(*rows))
-            return pa.RecordBatch.from_arrays([pa.array(ids, to_arrow_type(kind)), *(pa.array(c, t) for c, t in zip(columns, fields.values()))],
-                                              names=["doc_id", *fields])
+        def aligned_chunk():
+            columns = aligner(byte_file, piece_file).align(texts, with_groups)
+            return pa.RecordBatch.from_arrays([pa.array(ids, to_arrow_type(kind)), *(pa.array(c, t) for c, t in zip(columns, fields.values())),
+                                               pa.array(np.full(len(ids), chunk))], names=["doc_id", *fields])
 
         for batch in batches:
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
                 ids.append(i)
-                rows.append((*align(text), chunk))
-                filled += len(text or "")
+                texts.append(text.as_py())
+                # Empty texts take room too.
+                filled += len(texts[-1] or "") + 64
                 if filled >= chunk_bytes:
-                    yield filled_chunk()
-                    chunk, filled, ids, rows = chunk + 1, 0, [], []
-        if rows:
-            yield filled_chunk()
+                    yield aligned_chunk()
+                    chunk, filled, ids, texts = chunk + 1, 0, [], []
+        if ids:
+            yield aligned_chunk()
 
     names = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int64()): "array<long>"}
     return docs.mapInArrow(run, ", ".join([f"doc_id {kind.simpleString()}", *(f"{name} {names[t]}" for name, t in fields.items())]))
@@ -221,7 +257,7 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, id_col: s
     ship_package()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(_aligned(texts, byte_file, piece_file, with_groups, chunk_bytes), "aligned")
-    counts = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n_docs")).withColumn("a", F.shiftright("link", 32))
+    counts = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n_docs")).withColumn("a", F.shiftright("link", 20))
     most = counts.groupBy("a").agg(F.max("n_docs").alias("most"))
     judged = counts.join(most, "a").select("link", "n_docs", (F.col("n_docs") == F.col("most")).alias("best"))
     back = rows.select(F.col("chunk").alias("of_chunk"), F.explode("links").alias("link")).distinct().join(judged, "link")
