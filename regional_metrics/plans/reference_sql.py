@@ -601,7 +601,7 @@ areas AS (
   QUALIFY rank() OVER (PARTITION BY area_code ORDER BY sheet_row) = 1
 ),
 counted AS (
-  SELECT area_code, status AS dose, age_band, "count" AS n FROM municipal_dose_records
+  SELECT date, area_code, status AS dose, age_band, "count" AS n FROM municipal_dose_records
   WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
     AND status >= 1 AND "count" IS NOT NULL AND area_code IN (SELECT area_code FROM areas)
 ),
@@ -711,7 +711,64 @@ SELECT w.area_code, w.pref_name, w.muni_name, w.dose, w.week, CASE WHEN w.week >
   CAST(CASE WHEN w.week = 0 THEN greatest(COALESCE(s.n, 0) - COALESCE(h.n, 0), 0) ELSE COALESCE(s.n, 0) END AS BIGINT) AS due
 FROM weeks w LEFT JOIN summed s USING (area_code, dose, week) LEFT JOIN had h ON h.area_code = w.area_code AND h.dose = w.dose""")
 
+
+def _unusual_days(cte: str, series: str, keys: str, value: str) -> str:
+    return _with(cte + f""",
+around AS (
+  SELECT {keys}, day, {value}, list({value}) FILTER ({value} IS NOT NULL) OVER (
+    PARTITION BY {keys}, dayofweek(day) ORDER BY day
+    RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 28 DAYS FOLLOWING EXCLUDE CURRENT ROW) AS near
+  FROM {series}
+),
+judged AS (SELECT *, list_median(near) AS expected FROM around WHERE {value} IS NOT NULL AND len(near) >= 4),
+scored AS (
+  SELECT *, ({value} - expected) / greatest(
+    1.4826::DOUBLE * list_median(list_transform(near, lambda x: abs(x - expected))), sqrt(greatest(expected, 1))) AS score
+  FROM judged
+)""", f"""
+SELECT {keys}, day, {value}, expected, score,
+  CASE WHEN {value} = 0 THEN 'missing' WHEN {value} < expected THEN 'low' ELSE 'high' END AS kind
+FROM scored WHERE abs(score) >= 5""")
+
+
+UNUSUAL_DOSE_DAYS = _unusual_days(SERIES_CTE, "series", "region_code, dose", "n")
+
+UNUSUAL_CASE_DAYS = _unusual_days(CASE_CELLS_CTE, "merged", "region_key", "cases")
+
+UP_TO_DATE_COVERAGE = _with(SERIES_CTE + """,
+old AS (
+  SELECT s.day, s.region_code, s.dose, s.cum_n, o.cum_n AS long_ago
+  FROM series s ASOF LEFT JOIN series o
+    ON s.region_code = o.region_code AND s.dose = o.dose AND s.day - 180 >= o.day
+),
+people AS (
+  SELECT o.day, o.region_code, CAST(COALESCE(sum(o.cum_n) FILTER (o.dose = 1), 0) AS BIGINT) AS vaccinated,
+    CAST(sum(greatest(COALESCE(o.long_ago, 0) - COALESCE(n.cum_n, 0), 0)) AS BIGINT) AS lapsed
+  FROM old o LEFT JOIN series n ON n.day = o.day AND n.region_code = o.region_code AND n.dose = o.dose + 1
+  GROUP BY o.day, o.region_code
+)""", """
+SELECT day, region_code, vaccinated, lapsed, greatest(vaccinated - lapsed, 0) AS up_to_date,
+  CASE WHEN population <> 0 THEN greatest(vaccinated - lapsed, 0) / CAST(population AS DOUBLE) * 100 END AS pct
+FROM people LEFT JOIN popc USING (region_code)""")
+
+DOSE_SOURCE_COMPARISON = _with(DAILY_CTE + "," + MUNICIPAL_CTE + """,
+regional AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, region_code, dose, CAST(sum(n) AS BIGINT) AS regional FROM daily GROUP BY ALL
+),
+by_area AS (
+  SELECT CAST(date_trunc('month', CAST(date AS DATE)) AS DATE) AS month, CAST(area_code[1:2] AS INTEGER) AS region_code,
+    dose, CAST(sum(n) AS BIGINT) AS municipal
+  FROM counted GROUP BY ALL
+)""", """
+SELECT month, region_code, dose, regional, municipal, municipal - regional AS difference,
+  CASE WHEN regional <> 0 THEN municipal / CAST(regional AS DOUBLE) * 100 END AS municipal_pct
+FROM regional FULL JOIN by_area USING (month, region_code, dose)""")
+
 STATEMENTS = {
+    "unusual_dose_days": UNUSUAL_DOSE_DAYS,
+    "unusual_case_days": UNUSUAL_CASE_DAYS,
+    "up_to_date_coverage": UP_TO_DATE_COVERAGE,
+    "dose_source_comparison": DOSE_SOURCE_COMPARISON,
     "reproduction_number": REPRODUCTION_NUMBER,
     "case_lead_lag": CASE_LEAD_LAG,
     "nowcast_daily_doses": NOWCAST_DAILY_DOSES,
