@@ -14,35 +14,26 @@ from pyspark.sql import functions as F
 from regional_metrics.functions.expressions import coverage_pct
 from regional_metrics.operators.lookups import attach_population
 
-#: A median absolute deviation times this is a standard deviation, for normally distributed values.
-DEVIATION = 1.4826
+#: The mean absolute deviation times this is the standard deviation, for normally distributed values.
+DEVIATION = 1.2533
 
 
-def _median(values: Column) -> Column:
-    """The median of an array of numbers; NULL if it is empty."""
-    ordered, n = F.array_sort(values), F.size(values)
-    middle = [F.get(ordered, F.floor(place).cast("int")) for place in ((n - 1) / 2, n / 2)]
-    return F.when(n > 0, (middle[0] + middle[1]) / 2.0)
+def unusual_days(series: DataFrame, keys: Sequence[str], value: str, weeks: int = 4, least: int = 5, threshold: float = 5.0) -> DataFrame:
+    """Days whose value is far from what is usual on their weekday.
 
-
-def unusual_days(series: DataFrame, keys: Sequence[str], value: str, weeks: int = 4, least: int = 4, threshold: float = 5.0) -> DataFrame:
-    """Days whose value is far from that of the same weekday in the ``weeks`` before and after.
-
-    ``expected`` is the median of those days. ``score`` is the distance from it in standard
-    deviations, estimated from their spread but at least that of a random count. Days with
-    a ``score`` of ``threshold`` or more either way are returned, as ``missing`` (zero), ``low`` or
-    ``high``. Unknown values, and days with fewer than ``least`` known ones around them, aren't judged.
+    ``expected`` is the median of the same weekday from ``weeks`` before to as many after. ``score``
+    is the distance from it in standard deviations, estimated from how far all days of these
+    weeks are from theirs, but at least that of a random count. Days with a ``score`` of
+    ``threshold`` or more either way are returned, as ``missing`` (zero), ``low`` or ``high``. Unknown
+    values, and days with fewer than ``least`` known values of their weekday, aren't judged.
     """
-    weekday = Window.partitionBy(*keys, F.dayofweek("day")).orderBy(F.unix_date("day"))
-    before, after = (F.collect_list(value).over(weekday.rangeBetween(*span)) for span in ((-7 * weeks, -1), (1, 7 * weeks)))
-    judged = (series.select(*keys, "day", value, F.concat(before, after).alias("around"))
-              .where(F.col(value).isNotNull() & (F.size("around") >= least))
-              .withColumn("expected", _median(F.col("around"))))
-    spread = DEVIATION * _median(F.transform("around", lambda x: F.abs(x - F.col("expected"))))
-    random_count = F.sqrt(F.greatest("expected", F.lit(1.0)))
+    nearby, weekday = (Window.partitionBy(*keys, *more).orderBy(F.unix_date("day")).rangeBetween(-7 * weeks, 7 * weeks)
+                       for more in ([], [F.dayofweek("day")]))
+    judged = series.select(*keys, "day", value, F.percentile(value, F.lit(0.5)).over(weekday).alias("expected"), F.count(value).over(weekday).alias("known"))
+    spread = F.greatest(F.avg(F.abs(F.col(value) - F.col("expected"))).over(nearby) * DEVIATION, F.sqrt(F.greatest("expected", F.lit(1.0))))
     kind = F.when(F.col(value) == 0, "missing").when(F.col(value) < F.col("expected"), "low").otherwise("high")
-    return (judged.withColumn("score", (F.col(value) - F.col("expected")) / F.greatest(spread, random_count))
-            .where(F.abs("score") >= threshold).select(*keys, "day", value, "expected", "score", kind.alias("kind")))
+    return (judged.withColumn("score", (F.col(value) - F.col("expected")) / spread)
+            .where((F.abs("score") >= threshold) & (F.col("known") >= least)).select(*keys, "day", value, "expected", "score", kind.alias("kind")))
 
 
 def up_to_date_coverage(series: DataFrame, population: DataFrame, days: int = 180) -> DataFrame:

@@ -714,21 +714,18 @@ FROM weeks w LEFT JOIN summed s USING (area_code, dose, week) LEFT JOIN had h ON
 
 def _unusual_days(cte: str, series: str, keys: str, value: str) -> str:
     return _with(cte + f""",
-around AS (
-  SELECT {keys}, day, {value}, list({value}) FILTER ({value} IS NOT NULL) OVER (
-    PARTITION BY {keys}, dayofweek(day) ORDER BY day
-    RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 28 DAYS FOLLOWING EXCLUDE CURRENT ROW) AS near
-  FROM {series}
+judged AS (
+  SELECT {keys}, day, {value}, median({value}) OVER w AS expected, count({value}) OVER w AS known FROM {series}
+  WINDOW w AS (PARTITION BY {keys}, dayofweek(day) ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 28 DAYS FOLLOWING)
 ),
-judged AS (SELECT *, list_median(near) AS expected FROM around WHERE {value} IS NOT NULL AND len(near) >= 4),
 scored AS (
-  SELECT *, ({value} - expected) / greatest(
-    1.4826::DOUBLE * list_median(list_transform(near, lambda x: abs(x - expected))), sqrt(greatest(expected, 1))) AS score
+  SELECT *, ({value} - expected) / greatest(1.2533::DOUBLE * avg(abs({value} - expected)) OVER (
+    PARTITION BY {keys} ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 28 DAYS FOLLOWING), sqrt(greatest(expected, 1))) AS score
   FROM judged
 )""", f"""
 SELECT {keys}, day, {value}, expected, score,
   CASE WHEN {value} = 0 THEN 'missing' WHEN {value} < expected THEN 'low' ELSE 'high' END AS kind
-FROM scored WHERE abs(score) >= 5""")
+FROM scored WHERE abs(score) >= 5 AND known >= 5""")
 
 
 UNUSUAL_DOSE_DAYS = _unusual_days(SERIES_CTE, "series", "region_code, dose", "n")
