@@ -61,6 +61,15 @@ def test_line_dedupe_is_one_exchange_without_a_sort(spark):
     assert "SortAggregate" not in text and "Sort\n" not in text
 
 
+@pytest.mark.parametrize("lines", [vac.dose_facts, vac.fact_counts, vac.dose_file_audit])
+def test_no_copies_are_sought_before_lines_are_dealt_out(spark, lines):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        lines(Inputs(spark, data_folder("sf0.001")).dose_records).explain()
+    before = out.getvalue().split("hashpartitioning(source_file")[-1]
+    assert "Scan parquet" in before.replace("FileScan", "Scan") and "Aggregate" not in before
+
+
 def test_case_merge_is_one_hash_aggregation(spark):
     text = plan_text(cases.CaseData(spark, data_folder("sf0.001")).merged())
     assert "HashAggregate" in text and "SortAggregate" not in text
