@@ -98,9 +98,11 @@ class DoseLoads(_Snapshots):
         if high is not None:
             loads, bid = self.loads(), batch_id(current, high)
             folder = self.store.batch_folder(bid)
-            self.store.write_batch("dose_facts", folder, vac.dose_facts(missing))
+            batch = self.store.write_batch("dose_facts", folder, vac.dose_facts(missing))
             self.store.write_batch("dose_quarantine", folder, vac.quarantine(missing))
             self.store.publish({"loads": self.loads_frame(loads + [(bid, current, high, folder)])})
+            if current is None or (watermark is not None and watermark >= current):
+                return lines_after(batch, watermark)  # the batch has all lines asked for
         return vac.dose_facts(lines_after(records, watermark))
 
     def facts(self) -> DataFrame | None:
