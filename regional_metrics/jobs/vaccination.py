@@ -109,7 +109,7 @@ def dose_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines and doses per arrival date and lag in days."""
-    return vac.late_arrivals(VaccinationData(spark, folder).facts)
+    return vac.late_arrivals(vac.fact_counts(VaccinationData(spark, folder).records, "loaded_at"))
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
