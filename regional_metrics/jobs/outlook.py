@@ -13,6 +13,7 @@ from regional_metrics.jobs.vaccination import VaccinationData, written
 from regional_metrics.plans import cases as cs
 from regional_metrics.plans import comparisons as cmp
 from regional_metrics.plans import outlook
+from regional_metrics.plans import vaccination as vac
 from regional_metrics.plans.census import census_long
 from regional_metrics.sources.tables import Inputs
 
@@ -34,7 +35,7 @@ def case_forecast(spark: SparkSession, folder: str, horizon: int = 14) -> DataFr
 
 def nowcast_daily_doses(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Doses of each day as they will be once late lines have arrived."""
-    arrivals = outlook.dose_arrivals(VaccinationData(spark, folder).facts).persist(StorageLevel.MEMORY_AND_DISK)
+    arrivals = outlook.dose_arrivals(vac.fact_counts(VaccinationData(spark, folder).records, "loaded_at")).persist(StorageLevel.MEMORY_AND_DISK)
     return outlook.nowcast_daily_doses(arrivals, as_of)
 
 
