@@ -8,6 +8,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_rows import data_folder
 from regional_metrics.jobs import cases, census, vaccination
@@ -70,6 +71,14 @@ def test_no_copies_are_sought_before_lines_are_dealt_out(spark, lines):
     assert "Scan parquet" in before.replace("FileScan", "Scan") and "Aggregate" not in before
 
 
+@pytest.mark.parametrize("lines", [vac.dose_facts, vac.fact_counts])
+def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch, lines):
+    records = Inputs(spark, data_folder("sf0.001")).dose_records
+    monkeypatch.setattr(vac, "PARTITION_LINES", records.count() // 40, raising=False)
+    tasks = lines(records).groupBy(F.spark_partition_id()).count().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_case_merge_is_one_hash_aggregation(spark):
     text = plan_text(cases.CaseData(spark, data_folder("sf0.001")).merged())
     assert "HashAggregate" in text and "SortAggregate" not in text
