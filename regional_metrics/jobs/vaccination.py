@@ -114,7 +114,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """Record content delivered on more than one line."""
-    return vac.redelivered_records(VaccinationData(spark, folder).facts)
+    data = VaccinationData(spark, folder)
+    return vac.redelivered_records(data.facts, vac.partitions_for(data.records))
 
 
 def resume_dose_ingest(spark: SparkSession, folder: str, watermark=None,
