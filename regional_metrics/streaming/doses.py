@@ -83,7 +83,7 @@ class DoseStream:
         batch_id = self.store.batch_folder(f"epoch-{epoch:08d}")
         if current is not None:
             batch = self._unseen(batch, [r[0] for r in current["quarantine_batches"].collect()])
-        self.store.write_batch("dose_lines", batch_id, batch.select(*vac.LINE_KEY, "loaded_at").distinct())
+        self.store.write_batch("dose_lines", batch_id, batch.select(*vac.LINE_KEY, "loaded_at"))
         self.store.write_batch("dose_quarantine", batch_id, vac.quarantine(batch))
         delta = daily_totals(vac.fact_counts(batch))
         if current is not None:
@@ -97,14 +97,19 @@ class DoseStream:
 
     def _unseen(self, batch: DataFrame, folders: list[str]) -> DataFrame:
         """Lines whose key no earlier batch brought. Copies share their ``loaded_at``,
-        so only stored keys between the batch's bounds are read."""
+        so only stored keys between the batch's bounds are read. Mostly there are none, or those of
+        a few files; lines of other files aren't compared."""
         low, high = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         seen = self.store.read_batches("dose_lines", folders).where(
             F.col("loaded_at").isNull() | F.col("loaded_at").between(F.lit(low), F.lit(high)))
-        return batch.join(seen.select(*vac.LINE_KEY), vac.LINE_KEY, "left_anti")
+        if seen.isEmpty():
+            return batch
+        files = F.broadcast(seen.select("source_file").distinct())
+        again = batch.join(files, "source_file", "left_semi").join(seen.select(*vac.LINE_KEY), vac.LINE_KEY, "left_anti")
+        return batch.join(files, "source_file", "left_anti").unionByName(again)
 
     def run(self) -> None:
-        sink = SnapshotSink(self.spark, self.store, self.TABLES, self._apply)
+        sink = SnapshotSink(self.spark, self.store, self.TABLES, self._apply, keep=False)
         run_available(dose_line_stream(self.spark, self.source, self.files_per_trigger), sink, self.checkpoint)
 
     def totals(self) -> DataFrame:

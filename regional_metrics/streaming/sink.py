@@ -27,14 +27,16 @@ STATE_SCHEMA = T.StructType([T.StructField("last_epoch", T.LongType())])
 class SnapshotSink:
     """``apply(batch, epoch, current, run)`` writes the tables of a batch with
     ``run.write`` (which returns the stored copy, for later steps to read),
-    given the current stored tables (``None`` before the first batch)."""
+    given the current stored tables (``None`` before the first batch). ``keep`` holds a batch in
+    memory while it is applied; large batches of which each step needs few columns are better read again."""
 
     def __init__(self, spark: SparkSession, store: TableStore, tables: list[str],
-                 apply: Callable[[DataFrame, int, dict | None, Run], None]):
+                 apply: Callable[[DataFrame, int, dict | None, Run], None], keep: bool = True):
         self.spark = spark
         self.store = store
         self.tables = tables
         self.apply = apply
+        self.keep = keep
         self._last: int | None = None
 
     def last_epoch(self) -> int | None:
@@ -56,7 +58,8 @@ class SnapshotSink:
         last = self.last_epoch()
         if last is not None and epoch <= last:
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read once per epoch
+        if self.keep:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read once per epoch
         try:
             if batch.isEmpty():  # a batch that only advances the watermark changes nothing
                 return
@@ -65,7 +68,8 @@ class SnapshotSink:
             run.write(STATE, self.spark.createDataFrame([(int(epoch),)], STATE_SCHEMA))
             run.commit()
         finally:
-            batch.unpersist()
+            if self.keep:
+                batch.unpersist()
         self._last = int(epoch)
 
 
