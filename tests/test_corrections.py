@@ -15,6 +15,7 @@ from regional_metrics.session import new_folder, shared_folder
 from regional_metrics.sources.tables import DOSE_RECORDS_SCHEMA
 from regional_metrics.sources.text_files import read_case_csv
 from regional_metrics.streaming.doses import DoseStream
+from regional_metrics.streaming.sink import SnapshotSink
 
 POPULATION = "region_code int, official_name string, population long"
 
@@ -90,3 +91,9 @@ def test_rows_of_undated_releases_are_rejected(spark):
     rows = [("cases_20230501.csv", "2023/5/1"), ("cases_20230501.csv", "no day"), ("cases.csv", "2023/5/1")]
     releases = spark.createDataFrame(rows, [cs.CASE_FILE_COLUMN, cs.CASE_DAY_COLUMN])
     assert sorted(map(tuple, cs.rejected_rows(releases).collect())) == sorted(rows[1:])
+
+
+def test_large_batches_are_not_cached(spark, tmp_path):
+    cached = []
+    SnapshotSink(spark, TableStore(spark, str(tmp_path)), [], lambda batch, *_: cached.append(batch.storageLevel.useMemory), keep=False)(spark.range(3), 0)
+    assert cached == [False]

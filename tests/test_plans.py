@@ -79,6 +79,11 @@ def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch, lines):
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_contents_are_dealt_out_to_as_many_tasks_as_asked_for(spark):
+    facts = vac.dose_facts(Inputs(spark, data_folder("sf0.001")).dose_records)
+    assert vac.redelivered_records(facts, 40).rdd.getNumPartitions() == 40
+
+
 def test_case_merge_is_one_hash_aggregation(spark):
     text = plan_text(cases.CaseData(spark, data_folder("sf0.001")).merged())
     assert "HashAggregate" in text and "SortAggregate" not in text
