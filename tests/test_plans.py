@@ -79,6 +79,17 @@ def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch, lines):
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_lines_for_totals_are_not_held_in_memory_while_they_are_dealt_out(spark, monkeypatch):
+    records = Inputs(spark, data_folder("sf0.001")).dose_records
+    expected = vac.fact_counts(records).agg(F.count("*"), F.sum("n")).first()
+    monkeypatch.setattr(vac, "PARTITION_LINES", records.count() // 400)
+    lines = vac.fact_counts(records)
+    assert lines.rdd.getNumPartitions() == 200  # with more, Spark sorts all rows of a task first
+    assert lines.agg(F.count("*"), F.sum("n")).first() == expected
+    monkeypatch.setattr(vac, "SORTED_LINES", records.count() // 300)
+    assert vac.fact_counts(records).rdd.getNumPartitions() >= 300  # more lines than so many tasks can sort
+
+
 def test_contents_are_dealt_out_to_as_many_tasks_as_asked_for(spark):
     facts = vac.dose_facts(Inputs(spark, data_folder("sf0.001")).dose_records)
     assert vac.redelivered_records(facts, 40).rdd.getNumPartitions() == 40
