@@ -90,6 +90,15 @@ def test_lines_for_totals_are_not_held_in_memory_while_they_are_dealt_out(spark,
     assert vac.fact_counts(records).rdd.getNumPartitions() >= 300  # more lines than so many tasks can sort
 
 
+def test_whole_lines_are_not_held_in_memory_while_they_are_dealt_out(spark, monkeypatch):
+    records = Inputs(spark, data_folder("sf0.001")).dose_records
+    expected = vac.dose_facts(records).agg(F.count("*"), F.sum("n")).first()
+    monkeypatch.setattr(vac, "PARTITION_LINES", records.count() // 400)
+    facts = vac.dose_facts(records)
+    assert facts.rdd.getNumPartitions() == 200  # with more, Spark sorts all rows of a task first
+    assert facts.agg(F.count("*"), F.sum("n")).first() == expected
+
+
 def test_contents_are_dealt_out_to_as_many_tasks_as_asked_for(spark):
     facts = vac.dose_facts(Inputs(spark, data_folder("sf0.001")).dose_records)
     assert vac.redelivered_records(facts, 40).rdd.getNumPartitions() == 40
